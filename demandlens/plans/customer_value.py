@@ -190,7 +190,7 @@ def run_training_epoch_history(spark: SparkSession, root: str) -> DataFrame:
     run_dir = new_run_dir(spark, "customer_value")
     _, test = train_value_model(spark, _guests(spark, root), run_dir)
     test.unpersist()
-    return spark.read.parquet(f"{run_dir}/history")
+    return spark.read.parquet(f"{run_dir}/history").orderBy("epoch")
 
 
 def score_guests(spark: SparkSession, guests: DataFrame, run_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -227,4 +227,4 @@ def run_clv_training_resume(spark: SparkSession, root: str, interrupt_after: int
     test.unpersist()
     _, test = train_value_model(spark, guests, first_dir, resume=True)
     test.unpersist()
-    return spark.read.parquet(f"{first_dir}/history")
+    return spark.read.parquet(f"{first_dir}/history").orderBy("epoch")
