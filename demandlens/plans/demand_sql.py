@@ -494,3 +494,17 @@ cm AS (
        THEN orders / sum(orders) OVER (PARTITION BY outlet_id, month) END AS share
 FROM cm""",
 )
+
+ORDER_VALUE_TREND_SQL = with_ctes(
+    CLEAN_BILLS_CTE,
+    """
+ov AS (
+  SELECT outlet_id, CAST(date_trunc('month', biz_date) AS DATE) AS month,
+         count(*) AS bills, avg(total_amount) AS mean_order_value
+  FROM clean_bills WHERE status = 'PAID' AND total_amount IS NOT NULL GROUP BY ALL
+)""",
+    select="""SELECT a.outlet_id, a.month, a.bills, a.mean_order_value,
+  b.mean_order_value AS mean_order_value_lag_12m,
+  CASE WHEN b.mean_order_value <> 0 THEN a.mean_order_value / b.mean_order_value - 1 END AS yoy_change
+FROM ov a LEFT JOIN ov b ON b.outlet_id = a.outlet_id AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)""",
+)

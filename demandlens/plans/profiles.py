@@ -112,6 +112,37 @@ def run_outlet_month_kpis(spark: SparkSession, root: str) -> DataFrame:
     return outlet_month_kpis(run_daily_demand(spark, root))
 
 
+def order_value_trend(clean: DataFrame) -> DataFrame:
+    """Monthly mean bill value per outlet over paid bills with a known amount, beside the
+    same month a year earlier and the year-over-year change: the price trend the
+    forecast's order-value feature follows."""
+    paid = paid_bills(clean).where(F.col("total_amount").isNotNull())
+    monthly = paid.groupBy("outlet_id", month_start("biz_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("bills"),
+        F.avg("total_amount").cast("double").alias("mean_order_value"),
+    )
+    prior = monthly.select(
+        "outlet_id",
+        F.add_months("month", 12).alias("month"),
+        F.col("mean_order_value").alias("mean_order_value_lag_12m"),
+    )
+    out = monthly.join(prior, ["outlet_id", "month"], "left")
+    return out.select(
+        "outlet_id",
+        "month",
+        "bills",
+        "mean_order_value",
+        "mean_order_value_lag_12m",
+        change_ratio("mean_order_value", "mean_order_value_lag_12m").alias("yoy_change"),
+    )
+
+
+def run_order_value_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean order value per outlet with its year-over-year change."""
+    t = Tables(spark, root)
+    return order_value_trend(clean_bills(t.bills, t.outlets))
+
+
 def channel_mix_monthly(channel_days: DataFrame) -> DataFrame:
     """Monthly paid bills per outlet and channel with the channel's share of the month."""
     monthly = channel_days.groupBy("outlet_id", month_start("biz_date").alias("month"), "channel").agg(
