@@ -3,27 +3,37 @@
 The bill feed is read with Structured Streaming (file source, declared schema, files in
 arrival order). Each micro-batch is merged in ``foreachBatch``:
 
-1. The batch's re-sends are resolved (latest ``ingested_at`` wins; tied copies merged by
-   per-column maxima - see :mod:`demandlens.sources.bills`).
-2. Earlier versions of the same bills are read from the resolved-bill table, which is
-   partitioned by business day, pruned to the batch's days (re-sends keep their
-   opening time), and resolved together with the batch. The rule is associative,
-   commutative and idempotent, so merging a batch twice gives the same table.
-3. The touched day partitions of the resolved-bill table are rewritten with dynamic
-   partition overwrite, after ``checkpoint()`` cuts the lineage to the old files.
-4. Daily and monthly roll-ups are recomputed for the touched days and months only and
-   upserted the same way (keys that lost their last paid bill are kept with zero
-   counts, so their partitions are replaced; readers keep rows with orders > 0).
-
-Exactly-once: the stream's checkpoint records processed files and committed batches.
-A batch replayed after a failure redoes the same idempotent merge, so no bill is lost
-or counted twice; a stop and restart continues with the files not yet committed.
+1. The batch's raw rows are appended to a bill log partitioned by month and sorted by
+   business day inside each file, so a later read of a few days skips the rest by
+   partition and row-group statistics. The log is never rewritten.
+2. The days the batch touches - its own days and the days of any earlier copy of its
+   bill ids - are recomputed from the log: every bill with a copy on those days is
+   resolved over all its copies (latest ``ingested_at`` wins, tied copies merged by
+   per-column maxima - see :mod:`demandlens.sources.bills`), bills of unknown outlets
+   are left out, and paid bills are counted per outlet-day of their winning copy.
+3. The daily table (paid bills and revenue per outlet-day) and the guest-day table
+   (paid bills per outlet, day and known guest) are upserted: the touched days' rows replace
+   the old ones inside each touched month partition.
+4. The monthly table is recomputed for the touched months from those two small tables
+   and its month partitions are replaced.
+
+Exactly-once: the stream's checkpoint records processed files and committed batches. A
+batch replayed after a failure appends the same rows to the log again; re-send
+resolution merges identical copies into one, so the recomputed days are unchanged and no
+bill is lost or counted twice. A stop and restart continues with the files not yet
+committed.
+
+Scale: per batch, the work is the batch, one scan of the log's ``bill_id`` column to
+find earlier copies (a semi join that Spark broadcasts when the batch's ids are small),
+and the copies of the touched days' bills. Roll-up tables hold one row per outlet-day,
+not per bill, and each upsert rewrites only touched months of them.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +43,9 @@ from demandlens.sources.bills import RESEND_COLUMNS, resolve_resends
 from demandlens.sources.storage import ensure_checkpoint_dir, shared_path
 from demandlens.sources.tables import SCHEMAS, read_table, table_path
 
+DAILY_COLUMNS = ("outlet_id", "biz_date", "orders", "revenue")
+MONTHLY_COLUMNS = ("outlet_id", "month", "total_orders", "revenue", "guests")
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -41,98 +54,134 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Replace only the partitions present in ``df``; rows are clustered by the partition
-    column first so each partition is written as one file per task, not one per task
-    and partition."""
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    """Replace only the ``month`` partitions present in ``df`` (one file per month)."""
     (
-        df.repartition(by).write.mode("overwrite")
+        df.repartition("month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
+        .partitionBy("month")
         .parquet(path)
     )
 
 
 class BillStreamState:
-    """Folders of one streaming run: resolved bills and the two roll-ups."""
+    """Folders of one streaming run: the bill log and the roll-up tables."""
 
     def __init__(self, base: str):
         self.base = base
-        self.bills = f"{base}/resolved_bills"
+        self.log = f"{base}/bill_log"
         self.daily = f"{base}/daily"
+        self.guest_days = f"{base}/guest_days"
         self.monthly = f"{base}/monthly"
         self.checkpoint = f"{base}/checkpoint"
 
 
+def append_to_log(batch: DataFrame, state: BillStreamState) -> DataFrame:
+    """Append the batch's raw bill rows to the log; returns the rows as written."""
+    rows = batch.select(*RESEND_COLUMNS).withColumn("biz_date", F.to_date("opened_at"))
+    rows = rows.withColumn("month", month_start("biz_date"))
+    (
+        rows.sortWithinPartitions("month", "biz_date").write.mode("append")
+        .partitionBy("month")
+        .parquet(state.log)
+    )
+    return rows
+
+
+def touched_days(spark: SparkSession, state: BillStreamState, rows: DataFrame) -> list:
+    """Days whose paid-bill set may change with this batch: the batch's own days and
+    every day holding an earlier copy of one of its bill ids (a re-send may carry a
+    different opening time). Reads only ``bill_id`` and the day of the log."""
+    log = spark.read.parquet(state.log).select("bill_id", "biz_date")
+    ids = rows.select("bill_id").distinct()
+    days = log.join(ids, "bill_id", "left_semi").select("biz_date").union(rows.select("biz_date"))
+    # Distinct business days: bounded by the calendar, not by the data.
+    return [r["biz_date"] for r in days.where(F.col("biz_date").isNotNull()).distinct().collect()]
+
+
+def _paid_for_days(spark: SparkSession, state: BillStreamState, outlets: DataFrame, months, days) -> DataFrame:
+    """Resolved paid bills of known outlets whose winning copy lies on ``days``. Every
+    bill with a copy on those days is resolved over all its copies in the log."""
+    log = spark.read.parquet(state.log)
+    on_days = log.where(F.col("month").isin(months) & F.col("biz_date").isin(days)).select("bill_id").distinct()
+    copies = log.join(on_days, "bill_id", "left_semi")
+    resolved = resolve_resends(copies.select(*RESEND_COLUMNS)).withColumn("biz_date", F.to_date("opened_at"))
+    known = outlets.select("outlet_id")
+    return (
+        resolved.where((F.col("status") == "PAID") & F.col("biz_date").isin(days))
+        .join(known, "outlet_id", "left_semi")
+    )
+
+
+def _upsert_days(
+    spark: SparkSession, fresh: DataFrame, path: str, months, days, keys: tuple[str, ...], counts: tuple[str, ...]
+) -> None:
+    """Replace the touched days' rows of a month-partitioned day table with ``fresh``.
+
+    A key of a touched day that has no fresh row any more (its last paid bill was
+    re-sent as void) is kept with zero ``counts``, so its month partition is still
+    replaced; readers keep rows with a positive count.
+    """
+    old = _read_or_none(spark, path)
+    merged = fresh
+    if old is not None:
+        old_months = old.where(F.col("month").isin(months))
+        kept = old_months.where(~F.col("biz_date").isin(days))
+        stale = (
+            old_months.where(F.col("biz_date").isin(days))
+            .join(fresh.select(*keys), list(keys), "left_anti")
+            .withColumns({c: F.lit(0).cast(fresh.schema[c].dataType) for c in counts})
+        )
+        merged = kept.select(*fresh.columns).unionByName(stale.select(*fresh.columns)).unionByName(fresh)
+    # Cut the lineage to the files about to be replaced before overwriting them.
+    _overwrite_months(merged.checkpoint(), path)
+
+
 def merge_batch(batch: DataFrame, state: BillStreamState, outlets: DataFrame) -> None:
     """Merge one micro-batch of raw bills into the state tables (idempotent)."""
     spark = batch.sparkSession
-    incoming = resolve_resends(batch.select(*RESEND_COLUMNS)).withColumn(
-        "biz_date", F.to_date("opened_at")
-    ).persist()
-    days = [r["biz_date"] for r in incoming.select("biz_date").distinct().collect()]
+    ensure_checkpoint_dir(spark)
+    rows = append_to_log(batch.persist(StorageLevel.MEMORY_AND_DISK), state)
+    days = touched_days(spark, state, rows)
+    batch.unpersist()
     if not days:
-        incoming.unpersist()
         return
-    current = _read_or_none(spark, state.bills)
-    if current is not None:
-        in_days = current.where(F.col("biz_date").isin(days))
-        prior = in_days.join(incoming.select("bill_id"), "bill_id", "left_semi")
-        merged = resolve_resends(prior.select(*RESEND_COLUMNS).unionByName(incoming.select(*RESEND_COLUMNS)))
-        merged = merged.withColumn("biz_date", F.to_date("opened_at"))
-        touched = [r["biz_date"] for r in merged.select("biz_date").union(prior.select("biz_date")).distinct().collect()]
-        keep = current.where(F.col("biz_date").isin(touched)).join(merged.select("bill_id"), "bill_id", "left_anti")
-        updated = keep.unionByName(merged)
-    else:
-        updated = incoming
-        touched = days
-    updated = updated.select(*RESEND_COLUMNS, "biz_date").checkpoint()
-    _overwrite_partitions(updated, state.bills, "biz_date")
-    incoming.unpersist()
-    _refresh_rollups(spark, state, outlets, touched)
-
-
-def _paid_known(bills: DataFrame, outlets: DataFrame) -> DataFrame:
-    return bills.where(F.col("status") == "PAID").join(outlets.select("outlet_id"), "outlet_id", "left_semi")
-
-
-def _refresh_rollups(spark: SparkSession, state: BillStreamState, outlets: DataFrame, days: list) -> None:
-    bills = spark.read.parquet(state.bills)
-    paid = _paid_known(bills.where(F.col("biz_date").isin(days)), outlets)
+    months = sorted({d.replace(day=1) for d in days})
+    paid = _paid_for_days(spark, state, outlets, months, days).persist(StorageLevel.MEMORY_AND_DISK)
+
     daily = paid.groupBy("outlet_id", "biz_date").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("double").alias("revenue")
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.coalesce(F.sum("total_amount"), F.lit(0.0)).cast("double").alias("revenue"),
+    ).withColumn("month", month_start("biz_date"))
+    _upsert_days(spark, daily, state.daily, months, days, ("outlet_id", "biz_date"), ("orders", "revenue"))
+
+    guest_days = (
+        paid.where(F.col("guest_id").isNotNull())
+        .groupBy("outlet_id", "biz_date", "guest_id").agg(F.count(F.lit(1)).cast("long").alias("bills"))
+        .withColumn("month", month_start("biz_date"))
     )
-    old_daily = _read_or_none(spark, state.daily)
-    if old_daily is not None:
-        stale = old_daily.where(F.col("biz_date").isin(days)).select("outlet_id", "biz_date")
-        daily = stale.join(daily, ["outlet_id", "biz_date"], "full")
-    daily = daily.select(
-        "outlet_id",
-        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-        F.coalesce("revenue", F.lit(0.0)).cast("double").alias("revenue"),
-        "biz_date",
-    ).checkpoint()
-    _overwrite_partitions(daily, state.daily, "biz_date")
+    _upsert_days(spark, guest_days, state.guest_days, months, days, ("outlet_id", "biz_date", "guest_id"), ("bills",))
+    paid.unpersist()
 
-    months = sorted({d.replace(day=1) for d in days})
-    month_bills = bills.where(F.trunc("biz_date", "month").isin(months))
-    monthly = _paid_known(month_bills, outlets).groupBy("outlet_id", month_start("biz_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total_amount").cast("double").alias("revenue"),
-        F.countDistinct("guest_id").alias("guests"),
+    _refresh_months(spark, state, months)
+
+
+def _refresh_months(spark: SparkSession, state: BillStreamState, months) -> None:
+    """Recompute the touched months from the daily and guest-day tables. Every touched
+    month keeps at least its zero-count rows, so all its old rows are replaced."""
+    daily = spark.read.parquet(state.daily).where(F.col("month").isin(months))
+    totals = daily.groupBy("outlet_id", "month").agg(
+        F.sum("orders").cast("long").alias("total_orders"),
+        F.sum("revenue").cast("double").alias("revenue"),
+    )
+    guests = (
+        spark.read.parquet(state.guest_days).where(F.col("month").isin(months) & (F.col("bills") > 0))
+        .groupBy("outlet_id", "month").agg(F.countDistinct("guest_id").cast("long").alias("guests"))
     )
-    old_monthly = _read_or_none(spark, state.monthly)
-    if old_monthly is not None:
-        stale = old_monthly.where(F.col("month").isin(months)).select("outlet_id", "month")
-        monthly = stale.join(monthly, ["outlet_id", "month"], "full")
-    monthly = monthly.select(
-        "outlet_id",
-        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
-        F.coalesce("revenue", F.lit(0.0)).cast("double").alias("revenue"),
-        F.coalesce("guests", F.lit(0)).cast("long").alias("guests"),
-        "month",
-    ).checkpoint()
-    _overwrite_partitions(monthly, state.monthly, "month")
+    monthly = totals.join(guests, ["outlet_id", "month"], "left").select(
+        "outlet_id", "total_orders", "revenue", F.coalesce("guests", F.lit(0)).cast("long").alias("guests"), "month"
+    )
+    _overwrite_months(monthly.checkpoint(), state.monthly)
 
 
 def start_bill_stream(
@@ -142,6 +191,7 @@ def start_bill_stream(
     state: BillStreamState,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    interval: str = "1 minute",
 ):
     """Start the streaming merge of bill files under ``source``; returns the query."""
     ensure_checkpoint_dir(spark)
@@ -153,23 +203,22 @@ def start_bill_stream(
     writer = stream.writeStream.foreachBatch(lambda df, _id: merge_batch(df, state, outlets)).option(
         "checkpointLocation", state.checkpoint
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def daily_view(spark: SparkSession, state: BillStreamState) -> DataFrame:
     """Current daily roll-up: outlet-days with at least one paid bill."""
-    return spark.read.parquet(state.daily).where(F.col("orders") > 0).select("outlet_id", "biz_date", "orders", "revenue")
+    return spark.read.parquet(state.daily).where(F.col("orders") > 0).select(*DAILY_COLUMNS)
 
 
 def monthly_view(spark: SparkSession, state: BillStreamState) -> DataFrame:
     """Current monthly roll-up: outlet-months with at least one paid bill."""
-    return spark.read.parquet(state.monthly).where(F.col("total_orders") > 0).select(
-        "outlet_id", "month", "total_orders", "revenue", "guests"
-    )
+    return spark.read.parquet(state.monthly).where(F.col("total_orders") > 0).select(*MONTHLY_COLUMNS)
 
 
-def _state_for(spark: SparkSession, source: str) -> BillStreamState:
+def state_for(spark: SparkSession, source: str) -> BillStreamState:
+    """The state folders kept for one bill source."""
     run = hashlib.sha1(source.encode()).hexdigest()[:16]
     return BillStreamState(shared_path(spark, "streams", f"bills-{run}"))
 
@@ -185,7 +234,7 @@ def stream_source(path: str) -> str:
 def catch_up(spark: SparkSession, root: str) -> BillStreamState:
     """Process every bill file not yet committed for this source, then stop."""
     source = stream_source(table_path(root, "bills"))
-    state = _state_for(spark, source)
+    state = state_for(spark, source)
     query = start_bill_stream(spark, source, read_table(spark, root, "outlets"), state)
     query.awaitTermination()
     return state
