@@ -6,8 +6,11 @@ usually differ only by a missing ``total_amount``). Bills of outlets that are no
 outlet table are set aside in a quarantine table instead of being dropped silently.
 
 Scale: resolving re-sends is one aggregation keyed by ``bill_id``. Every aggregate is a
-``max`` over ``struct(ingested_at, column)``, which combines map-side, so even a bill id
-repeated millions of times reaches the shuffle as one row per map task. The outlet check
+``max`` over ``struct(ingested_at, column)``; struct buffers make Spark aggregate by
+sorting, and since almost every bill id occurs once a map-side pre-aggregation would
+sort every row without shrinking anything. The rows are therefore hash-partitioned by
+``bill_id`` first, so the plan is one shuffle, one sort per reduce partition and one
+streaming pass (instead of a sort on both sides of the shuffle). The outlet check
 is a semi join against the small outlet dimension, which Spark broadcasts once its size
 estimate is under the broadcast threshold.
 """
@@ -58,7 +61,7 @@ def resolve_resends(
         F.max(F.struct(F.col(version).alias("v"), F.col(c).alias("x"))).getField("x").alias(c)
         for c in others
     ]
-    return bills.groupBy(key).agg(*aggs).select(key, *others, version)
+    return bills.repartition(key).groupBy(key).agg(*aggs).select(key, *others, version)
 
 
 def shape_bills(latest: DataFrame) -> DataFrame:
