@@ -33,6 +33,10 @@ from demandlens.sources.storage import ensure_checkpoint_dir
 
 ROWS_PER_PARTITION = 200_000
 
+# Memory for the per-node statistics of one pass over the data when growing trees. A
+# larger budget splits more nodes per pass (fewer Spark jobs); the trees are the same.
+NODE_BATCH_MB = 1024
+
 
 def training_frame(train: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, int]:
     """Cache the training columns, spread over partitions by size; returns (frame, n)."""
@@ -102,7 +106,7 @@ def fit_forest(
                 RandomForestRegressor(
                     featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                     minInstancesPerNode=min_leaf, seed=seed, featureSubsetStrategy="all",
-                    maxBins=max_bins, subsamplingRate=1.0, bootstrap=True,
+                    maxBins=max_bins, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=NODE_BATCH_MB,
                 ),
             ]
         )
@@ -132,7 +136,7 @@ def fit_boosting(
                 GBTRegressor(
                     featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth,
                     stepSize=rate / 2.0, lossType="squared", seed=seed, maxBins=max_bins,
-                    checkpointInterval=10, cacheNodeIds=False,
+                    checkpointInterval=10, cacheNodeIds=False, maxMemoryInMB=NODE_BATCH_MB,
                 ),
             ]
         )

@@ -196,6 +196,8 @@ def item_classification(
     and predicted names and whether they agree.
     """
     from pyspark.ml.classification import RandomForestClassifier
+
+    from demandlens.operators.models import NODE_BATCH_MB
     from pyspark.ml.feature import VectorAssembler
 
     data = items.join(codes.withColumnRenamed("code", "label"), "item_name")
@@ -217,7 +219,7 @@ def item_classification(
     test = data.where(F.col("split") == "test")
     forest = RandomForestClassifier(
         numTrees=trees, seed=seed, maxDepth=max_depth, featureSubsetStrategy="sqrt",
-        labelCol="label", featuresCol="features", maxBins=64,
+        labelCol="label", featuresCol="features", maxBins=64, maxMemoryInMB=NODE_BATCH_MB,
     )
     model = forest.fit(train)
     scored = model.transform(test)

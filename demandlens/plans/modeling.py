@@ -8,6 +8,7 @@ computed by ``transform`` on the distributed tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -43,13 +44,19 @@ class FittedModels:
 
 
 def fit_models(split_monthly: DataFrame, features=FEATURES, label: str = LABEL) -> FittedModels:
-    """Fit the three models once on the pooled training rows."""
+    """Fit the three models once on the pooled training rows.
+
+    The fits are independent, so they are submitted from three driver threads and their
+    Spark jobs share the cluster; boosting's hundreds of sequential small jobs then no
+    longer wait behind the forest. Each fit is seeded, so the models do not depend on
+    the interleaving.
+    """
     train = split_monthly.where(F.col("split") == "train")
-    return FittedModels(
-        ridge=M.fit_ridge(train, features, label, alpha=10.0),
-        forest=M.fit_forest(train, features, label, trees=300, depth=8, min_leaf=2, seed=42),
-        boosting=M.fit_boosting(train, features, label, rounds=300, depth=5, rate=0.05, seed=42),
-    )
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        ridge = pool.submit(M.fit_ridge, train, features, label, alpha=10.0)
+        forest = pool.submit(M.fit_forest, train, features, label, trees=300, depth=8, min_leaf=2, seed=42)
+        boosting = pool.submit(M.fit_boosting, train, features, label, rounds=300, depth=5, rate=0.05, seed=42)
+        return FittedModels(ridge=ridge.result(), forest=forest.result(), boosting=boosting.result())
 
 
 def model_predictions(models: FittedModels, split_monthly: DataFrame) -> DataFrame:
