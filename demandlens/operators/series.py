@@ -127,6 +127,37 @@ def tail_means(
     )
 
 
+def history_summary(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    n_latest: int = 3,
+    tail_sizes: Sequence[int] = (3, 6),
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """One row per key with what :func:`latest_values`, :func:`latest_same_month` and
+    :func:`tail_means` return, plus the latest row's ``carried`` columns - from one
+    shuffle of ``df`` by key and one aggregate, instead of one plan per summary."""
+    by_key = Window.partitionBy(*keys)
+    latest = F.max(order).over(by_key)
+    ranked = df.select(
+        *keys, order, value, *carried,
+        F.row_number().over(series_window(keys, order, True)).alias("__rn"),
+        F.row_number().over(by_key.orderBy(F.col(value).isNull(), F.col(order).desc())).alias("__rt"),
+        F.add_months(F.trunc(latest, "month"), 1).alias("__next"),
+    )
+    same = F.month(F.col(order)) == F.month(F.col("__next"))
+    return ranked.groupBy(*keys).agg(
+        F.max(order).alias("last_month"),
+        *[F.max(F.when(F.col("__rn") == k, F.col(value))).alias(f"last_{k}") for k in range(1, n_latest + 1)],
+        F.max("__next").alias("next_month"),
+        F.max_by(F.when(same, F.col(value)), F.when(same, F.col(order))).alias("lag_12_next"),
+        *[F.avg(F.when(F.col("__rt") <= n, F.col(value))).cast("double").alias(f"mean_last_{n}") for n in tail_sizes],
+        *[F.max_by(c, order).alias(c) for c in carried],
+    )
+
+
 def first_last(
     df: DataFrame, group: Sequence[str], order: str, value: str
 ) -> tuple[Column, Column]:

@@ -46,6 +46,7 @@ from demandlens.operators.series import (
     latest_values,
     pct_change_column,
     series_window,
+    history_summary,
     tail_means,
     trailing_mean_column,
     trailing_std_column,
@@ -315,36 +316,29 @@ def next_month_features(t: Tables, monthly: DataFrame) -> DataFrame:
     months; all other features carry the latest month's values forward.
     """
     keys = ("outlet_id",)
-    latest = latest_values(monthly, keys, "date", LABEL, 3)
-    same = latest_same_month(monthly, keys, "date", LABEL)
-    tails = tail_means(monthly, keys, "date", LABEL, (3, 6))
     carried = (
         "promotion_days", "avg_temperature", "total_rainfall", "avg_humidity", "heavy_rain_days",
         "avg_order_value", "avg_staff", "avg_google_rating", "menu_item_count", "lockdown_level",
     )
-    last_row = monthly.groupBy("outlet_id").agg(
-        *[F.max_by(c, "date").alias(c) for c in carried]
-    )
+    history = history_summary(monthly, keys, "date", LABEL, 3, (3, 6), carried)
+    kept = ["last_1", "last_2", "last_3", "lag_12_next", "mean_last_3", "mean_last_6", *carried]
     outlets = t.outlets.select(
         "outlet_id", norm_key("city").alias("city_key"), "delivery_launch", "competitor_opened"
     )
-    heads = same.select("outlet_id", F.col("next_month").alias("date")).join(outlets, "outlet_id")
+    # The new month's days carry the outlet's history along, so the calendar counts and
+    # the history meet in one aggregate without joining the history back.
+    heads = history.select(*keys, F.col("next_month").alias("date"), *kept).join(outlets, "outlet_id")
     days = date_spine(heads, "date", F.last_day("date"))
     days = event_flags(days.withColumns(calendar_flag_columns("biz_date")), t.event_days)
     days = add_outlet_flags(days)
-    counts = days.groupBy("outlet_id", "date").agg(
+    out = days.groupBy("outlet_id", "date").agg(
         F.sum("is_weekend").cast("long").alias("weekend_days"),
         F.sum("is_festival_day").cast("long").alias("festival_days"),
         F.sum("is_public_holiday").cast("long").alias("holiday_days"),
         F.avg("delivery_growth_factor").cast("double").alias("delivery_growth"),
         F.max("online_delivery_active").cast("int").alias("online_delivery_active"),
         F.max("competitor_nearby").cast("int").alias("competitor_nearby"),
-    )
-    out = (
-        counts.join(latest, "outlet_id")
-        .join(same.select("outlet_id", "lag_12_next"), "outlet_id")
-        .join(tails, "outlet_id")
-        .join(last_row, "outlet_id")
+        *[F.any_value(c).alias(c) for c in kept],
     )
     return out.select(
         "outlet_id",
