@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from demandlens.functions.columns import round_even, signed_thousands, thousands, to_whole, month_label
 
 
+def mape_column(actual: str = "actual", prediction: str = "prediction"):
+    """Aggregate: mean absolute percentage error over rows with a non-zero actual."""
+    y = F.col(actual).cast("double")
+    p = F.col(prediction).cast("double")
+    return F.lit(100.0) * F.avg(F.when(y != 0, F.abs(y - p) / F.abs(y)))
+
+
 def error_metrics(
     scored: DataFrame,
     keys: Sequence[str],
@@ -36,7 +43,7 @@ def error_metrics(
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.sum(err * err).alias("__sse"),
         (F.var_pop(y) * F.count(F.lit(1))).alias("__sst"),
-        (F.lit(100.0) * F.avg(F.when(y != 0, F.abs(err) / F.abs(y)))).alias("mape"),
+        mape_column(actual, prediction).alias("mape"),
         F.sum(F.when(y == 0, 1).otherwise(0)).cast("long").alias("n_zero_actual"),
     )
     r2 = (
@@ -144,15 +151,15 @@ def holdout_breakdown(
     return g.select(*cols, *out)
 
 
-def holdout_footer(residual_rows: DataFrame, metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+def holdout_footer(residual_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and model: mean absolute residual rounded half up, and test MAPE (of the
-    unrounded predictions) rounded half to even to 2 decimals."""
-    res = residual_rows.where((F.col("split") == "test") & F.col("residual").isNotNull())
-    mae = res.groupBy(*keys, "model").agg(
-        F.round(F.avg(F.abs(F.col("residual")).cast("double")), 0).cast("long").alias("mae_rounded")
+    unrounded predictions) rounded half to even to 2 decimals - one aggregate over the
+    test rows that have a prediction."""
+    res = residual_rows.where((F.col("split") == "test") & F.col("prediction").isNotNull())
+    return res.groupBy(*keys, "model").agg(
+        F.round(F.avg(F.abs(F.col("residual")).cast("double")), 0).cast("long").alias("mae_rounded"),
+        round_even(mape_column(), 2).alias("mape"),
     )
-    mape = metrics.where(F.col("split") == "test").select(*keys, "model", round_even("mape", 2).alias("mape"))
-    return mae.join(mape, [*keys, "model"], "left")
 
 
 def report_labels(residual_rows: DataFrame, date: str = "date") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.calendar import day_name
@@ -80,12 +80,15 @@ def seasonal_quartiles(df: DataFrame, group: Sequence[str], value: str, k: float
 
 def seasonal_outliers(df: DataFrame, group: Sequence[str], value: str, k: float = 1.5) -> DataFrame:
     """Box-plot whiskers (furthest observed values inside the fences) and outlier counts."""
-    fences = quartile_stats(df, group, value, k).select(*group, "lower_fence", "upper_fence")
+    # Quartiles as a window over the group, so the rows are shuffled once and the fences
+    # meet them without joining the aggregate back.
+    q = F.percentile(F.col(value).cast("double"), [0.25, 0.75]).over(Window.partitionBy(*group))
+    marked = df.select(*group, value, q.alias("__q"))
+    iqr = F.col("__q")[1] - F.col("__q")[0]
     v = F.col(value)
-    joined = df.join(fences, list(group))
-    inside_low = v >= F.col("lower_fence")
-    inside_high = v <= F.col("upper_fence")
-    return joined.groupBy(*group).agg(
+    inside_low = v >= F.col("__q")[0] - F.lit(k) * iqr
+    inside_high = v <= F.col("__q")[1] + F.lit(k) * iqr
+    return marked.groupBy(*group).agg(
         F.min(F.when(inside_low, v)).cast("long").alias("whisker_low"),
         F.max(F.when(inside_high, v)).cast("long").alias("whisker_high"),
         F.sum(F.when(~inside_low | ~inside_high, 1).otherwise(0)).cast("long").alias("n_outliers"),

@@ -127,6 +127,15 @@ def tail_means(
     )
 
 
+def months_earlier(keys: Sequence[str], month: str, value: str, months: int = 12) -> Column:
+    """Window column: ``value`` of the same key exactly ``months`` calendar months before
+    this row's ``month`` (NULL when that month has no row). A range frame over a month
+    index replaces a self-join, so the aggregate it reads is computed once."""
+    index = F.year(month) * 12 + F.month(month)
+    w = Window.partitionBy(*keys).orderBy(index).rangeBetween(-months, -months)
+    return F.max(value).over(w)
+
+
 def history_summary(
     df: DataFrame,
     keys: Sequence[str],

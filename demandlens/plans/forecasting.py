@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.calendar import days_in_month
 from demandlens.functions.columns import to_whole
 from demandlens.operators import evaluation as E
-from demandlens.operators.series import latest_same_month, latest_values, series_window, tail_means
+from demandlens.operators.series import history_summary, series_window
 from demandlens.plans.demand import LABEL, daily_feature_table, monthly_feature_table
 from demandlens.operators.rollup import monthly_rollup
 from demandlens.sources.tables import Tables
@@ -69,10 +69,7 @@ def standins(spark: SparkSession, root: str) -> DataFrame:
 
 def next_month_members(monthly: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per key: ``next_month`` and the three stand-in member forecasts for it."""
-    latest = latest_values(monthly, keys, "date", LABEL, 3)
-    same = latest_same_month(monthly, keys, "date", LABEL)
-    tails = tail_means(monthly, keys, "date", LABEL, (3,))
-    out = same.join(latest, list(keys)).join(tails, list(keys))
+    out = history_summary(monthly, keys, "date", LABEL, 1, (3,))
     return out.select(
         *keys,
         "next_month",
@@ -167,9 +164,7 @@ def run_holdout_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def run_holdout_footer(spark: SparkSession, root: str) -> DataFrame:
     """Half-up rounded mean absolute residual and test MAPE per outlet and model."""
-    s = standins(spark, root)
-    metrics = E.error_metrics(s, [*KEYS, "model", "split"])
-    return E.holdout_footer(E.residuals(s), metrics, KEYS)
+    return E.holdout_footer(E.residuals(standins(spark, root)), KEYS)
 
 
 def run_holdout_report_labels(spark: SparkSession, root: str) -> DataFrame:

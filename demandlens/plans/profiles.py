@@ -12,7 +12,7 @@ from demandlens.functions.calendar import month_start, season_name
 from demandlens.functions.columns import change_ratio, safe_ratio
 from demandlens.operators import profiles as P
 from demandlens.operators.calendars import event_window, interval_level
-from demandlens.operators.series import order_series
+from demandlens.operators.series import months_earlier, order_series
 from demandlens.plans.demand import (
     add_weather,
     channel_daily_spine,
@@ -90,12 +90,7 @@ def outlet_month_kpis(daily: DataFrame) -> DataFrame:
         F.sum("orders").cast("long").alias("orders"),
         F.sum("revenue").cast("double").alias("revenue"),
     )
-    prior = monthly.select(
-        "outlet_id",
-        F.add_months("month", 12).alias("month"),
-        F.col("orders").alias("orders_lag_12m"),
-    )
-    out = monthly.join(prior, ["outlet_id", "month"], "left")
+    out = monthly.withColumn("orders_lag_12m", months_earlier(["outlet_id"], "month", "orders"))
     return out.select(
         "outlet_id",
         "month",
@@ -121,12 +116,9 @@ def order_value_trend(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bills"),
         F.avg("total_amount").cast("double").alias("mean_order_value"),
     )
-    prior = monthly.select(
-        "outlet_id",
-        F.add_months("month", 12).alias("month"),
-        F.col("mean_order_value").alias("mean_order_value_lag_12m"),
+    out = monthly.withColumn(
+        "mean_order_value_lag_12m", months_earlier(["outlet_id"], "month", "mean_order_value")
     )
-    out = monthly.join(prior, ["outlet_id", "month"], "left")
     return out.select(
         "outlet_id",
         "month",
