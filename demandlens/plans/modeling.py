@@ -185,6 +185,17 @@ def run_key_drivers(spark: SparkSession, root: str, threshold: float = 0.15) ->
     return imp.select("rank", "feature", "importance", (F.col("importance") > threshold).alias("is_key_driver"))
 
 
+def run_key_drivers_quantile(spark: SparkSession, root: str, quantile: float = 0.75) -> DataFrame:
+    """Top 15 forest features flagged when their importance exceeds the ``quantile``
+    (linearly interpolated) of the top 15 importances - the relative rule, beside the
+    fixed threshold of :func:`run_key_drivers`. The window spans the 15 ranked rows only."""
+    imp = importance_table(spark, _forest(spark, root))
+    cut = F.percentile("importance", quantile).over(Window.partitionBy())
+    return imp.select("rank", "feature", "importance", cut.alias("importance_cut")).withColumn(
+        "is_key_driver", F.col("importance") > F.col("importance_cut")
+    )
+
+
 def run_model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Save the ridge pipeline (standardisation included), load it back and score every
     monthly row with both; the two predictions must be identical."""

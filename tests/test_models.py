@@ -52,3 +52,12 @@ def test_forest_importances_ranked(spark, root):
     assert (np.diff(imp["importance"].values) <= 1e-12).all()
     assert imp["importance"].sum() <= 1.0 + 1e-9
     assert set(imp["feature"]) <= set(FEATURES)
+
+
+def test_quantile_key_drivers_follow_from_top_importances(spark, root):
+    got = modeling.run_key_drivers_quantile(spark, root).orderBy("rank").toPandas()
+    top = modeling.run_forest_importances(spark, root).orderBy("rank").toPandas()
+    assert list(got["feature"]) == list(top["feature"])
+    cut = np.percentile(top["importance"].values, 75)
+    assert got["importance_cut"].iloc[0] == pytest.approx(cut, rel=1e-9, abs=1e-12)
+    assert list(got["is_key_driver"]) == [bool(v > got["importance_cut"].iloc[0]) for v in got["importance"]]
