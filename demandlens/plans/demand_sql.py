@@ -508,3 +508,16 @@ ov AS (
   CASE WHEN b.mean_order_value <> 0 THEN a.mean_order_value / b.mean_order_value - 1 END AS yoy_change
 FROM ov a LEFT JOIN ov b ON b.outlet_id = a.outlet_id AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)""",
 )
+
+REFUND_RATE_MONTHLY_SQL = with_ctes(
+    CLEAN_BILLS_CTE,
+    select="""SELECT outlet_id, CAST(date_trunc('month', biz_date) AS DATE) AS month,
+  count(*) AS bills,
+  count(*) FILTER (WHERE status = 'PAID') AS paid_bills,
+  count(*) FILTER (WHERE status = 'VOID') AS void_bills,
+  count(*) FILTER (WHERE status = 'REFUND') AS refund_bills,
+  coalesce(sum(total_amount) FILTER (WHERE status = 'REFUND'), 0.0) AS refund_amount,
+  CAST(count(*) FILTER (WHERE status = 'VOID') AS DOUBLE) / count(*) AS void_share,
+  CAST(count(*) FILTER (WHERE status = 'REFUND') AS DOUBLE) / count(*) AS refund_share
+FROM clean_bills GROUP BY ALL""",
+)

@@ -128,3 +128,28 @@ TENURE_RECENCY_SQL = with_ctes(
     AS days_since_last_visit
 FROM visit_parse""",
 )
+
+GUEST_COHORT_RETENTION_SQL = with_ctes(
+    CLEAN_BILLS_CTE,
+    """
+active AS (
+  SELECT DISTINCT guest_id, CAST(date_trunc('month', biz_date) AS DATE) AS month
+  FROM clean_bills WHERE status = 'PAID' AND guest_id IS NOT NULL
+),
+firsts AS (SELECT guest_id, min(month) AS cohort FROM active GROUP BY guest_id),
+sizes AS (SELECT cohort, count(*) AS cohort_guests FROM firsts GROUP BY cohort),
+offs AS (SELECT unnest([1, 3, 6]) AS months_since),
+ret AS (
+  SELECT f.cohort,
+         (year(a.month) * 12 + month(a.month)) - (year(f.cohort) * 12 + month(f.cohort)) AS months_since,
+         count(*) AS retained
+  FROM active a JOIN firsts f USING (guest_id) GROUP BY ALL
+),
+last AS (SELECT max(month) AS last_month FROM active)""",
+    select="""SELECT s.cohort, CAST(o.months_since AS INTEGER) AS months_since, s.cohort_guests,
+  coalesce(r.retained, 0) AS retained_guests,
+  CASE WHEN CAST(s.cohort + to_months(o.months_since) AS DATE) <= l.last_month
+       THEN CAST(coalesce(r.retained, 0) AS DOUBLE) / s.cohort_guests END AS retention
+FROM sizes s CROSS JOIN offs o CROSS JOIN last l
+LEFT JOIN ret r ON r.cohort = s.cohort AND r.months_since = o.months_since""",
+)

@@ -135,6 +135,31 @@ def run_order_value_trend(spark: SparkSession, root: str) -> DataFrame:
     return order_value_trend(clean_bills(t.bills, t.outlets))
 
 
+def refund_rate_monthly(clean: DataFrame) -> DataFrame:
+    """Per outlet-month: cleaned bills by final status, refunded amount, and the shares
+    of voided and refunded bills - to tell demand dips from till and service problems."""
+    status = F.col("status")
+    g = clean.groupBy("outlet_id", month_start("biz_date").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("bills"),
+        F.sum((status == "PAID").cast("long")).alias("paid_bills"),
+        F.sum((status == "VOID").cast("long")).alias("void_bills"),
+        F.sum((status == "REFUND").cast("long")).alias("refund_bills"),
+        F.coalesce(F.sum(F.when(status == "REFUND", F.col("total_amount"))), F.lit(0.0)).cast("double").alias("refund_amount"),
+    )
+    return g.withColumns(
+        {
+            "void_share": safe_ratio("void_bills", "bills"),
+            "refund_share": safe_ratio("refund_bills", "bills"),
+        }
+    )
+
+
+def run_refund_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Void and refund rates per outlet and month."""
+    t = Tables(spark, root)
+    return refund_rate_monthly(clean_bills(t.bills, t.outlets))
+
+
 def channel_mix_monthly(channel_days: DataFrame) -> DataFrame:
     """Monthly paid bills per outlet and channel with the channel's share of the month."""
     monthly = channel_days.groupBy("outlet_id", month_start("biz_date").alias("month"), "channel").agg(

@@ -30,13 +30,13 @@ NAMES = [
     "monthly_feature_table", "pct_change_monthly", "latest_values", "latest_same_month",
     "tail_means", "month_first_last", "order_series", "series_summary", "weekday_profile",
     "seasonal_quartiles", "seasonal_outliers", "festival_uplift", "restriction_impact",
-    "rain_day_profile", "outlet_month_kpis", "channel_mix_monthly", "order_value_trend",
+    "rain_day_profile", "outlet_month_kpis", "channel_mix_monthly", "order_value_trend", "refund_rate_monthly",
     "holdout_split", "standin_predictions", "forecast_error_metrics", "best_model",
     "fitted_history", "forecast_residuals", "residual_bands", "overfit_gap", "model_scorecard",
     "holdout_breakdown", "holdout_footer", "holdout_report_labels", "ensemble_forecast",
     "forecast_table", "revenue_projection",
     "item_performance", "top_items_per_outlet", "category_season_share", "item_monthly_trend",
-    "distinct_menu_names", "category_codes", "customer_summary", "hash_split",
+    "distinct_menu_names", "category_codes", "customer_summary", "guest_cohort_retention", "hash_split",
     "guest_visit_parse", "tenure_recency",
 ]
 
