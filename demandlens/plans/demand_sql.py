@@ -521,3 +521,20 @@ REFUND_RATE_MONTHLY_SQL = with_ctes(
   CAST(count(*) FILTER (WHERE status = 'REFUND') AS DOUBLE) / count(*) AS refund_share
 FROM clean_bills GROUP BY ALL""",
 )
+
+HOURLY_PROFILE_SQL = with_ctes(
+    CLEAN_BILLS_CTE,
+    SPINE_CTE,
+    """
+days AS (SELECT outlet_id, isodow(biz_date) - 1 AS day_of_week, count(*) AS n_days FROM spine GROUP BY ALL),
+hours AS (SELECT unnest(range(24)) AS hour),
+tot AS (
+  SELECT c.outlet_id, isodow(c.biz_date) - 1 AS day_of_week, hour(c.opened_at) AS hour, count(*) AS bills
+  FROM clean_bills c JOIN spine s ON s.outlet_id = c.outlet_id AND s.biz_date = c.biz_date
+  WHERE c.status = 'PAID' GROUP BY ALL
+)""",
+    select="""SELECT d.outlet_id, CAST(d.day_of_week AS INTEGER) AS day_of_week, CAST(h.hour AS INTEGER) AS hour,
+  d.n_days, coalesce(t.bills, 0) AS bills, CAST(coalesce(t.bills, 0) AS DOUBLE) / d.n_days AS avg_bills
+FROM days d CROSS JOIN hours h
+LEFT JOIN tot t ON t.outlet_id = d.outlet_id AND t.day_of_week = d.day_of_week AND t.hour = h.hour""",
+)

@@ -17,6 +17,7 @@ from demandlens.plans.demand import (
     add_weather,
     channel_daily_spine,
     demand_days,
+    outlet_days,
     run_daily_demand,
 )
 from demandlens.sources.bills import clean_bills, paid_bills
@@ -154,6 +155,36 @@ def refund_rate_monthly(clean: DataFrame) -> DataFrame:
     )
 
 
+def hourly_profile(clean: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Mean paid bills per outlet, weekday (Monday = 0) and hour of opening, over every
+    day of the outlet's trading range of that weekday (hours without bills count as 0):
+    the staffing view of demand. Bills are first counted per outlet, day and hour, so a
+    busy outlet reaches the range check as at most 24 rows per day."""
+    spine = outlet_days(outlets).select("outlet_id", "biz_date")
+    per_hour = paid_bills(clean).groupBy("outlet_id", "biz_date", F.hour("opened_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("bills")
+    )
+    dow = F.weekday("biz_date").cast("int").alias("day_of_week")
+    totals = (
+        per_hour.join(spine, ["outlet_id", "biz_date"], "left_semi")
+        .groupBy("outlet_id", dow, "hour").agg(F.sum("bills").cast("long").alias("bills"))
+    )
+    days = spine.groupBy("outlet_id", dow).agg(F.count(F.lit(1)).cast("long").alias("n_days"))
+    grid = days.select("outlet_id", "day_of_week", "n_days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    out = grid.join(totals, ["outlet_id", "day_of_week", "hour"], "left")
+    bills = F.coalesce("bills", F.lit(0)).cast("long")
+    return out.select(
+        "outlet_id", "day_of_week", "hour", "n_days", bills.alias("bills"),
+        (bills / F.col("n_days")).cast("double").alias("avg_bills"),
+    )
+
+
+def run_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean paid bills per outlet, weekday and hour of day."""
+    t = Tables(spark, root)
+    return hourly_profile(clean_bills(t.bills, t.outlets), t.outlets)
+
+
 def run_refund_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Void and refund rates per outlet and month."""
     t = Tables(spark, root)

@@ -30,7 +30,7 @@ NAMES = [
     "monthly_feature_table", "pct_change_monthly", "latest_values", "latest_same_month",
     "tail_means", "month_first_last", "order_series", "series_summary", "weekday_profile",
     "seasonal_quartiles", "seasonal_outliers", "festival_uplift", "restriction_impact",
-    "rain_day_profile", "outlet_month_kpis", "channel_mix_monthly", "order_value_trend", "refund_rate_monthly",
+    "rain_day_profile", "outlet_month_kpis", "channel_mix_monthly", "order_value_trend", "refund_rate_monthly", "hourly_profile",
     "holdout_split", "standin_predictions", "forecast_error_metrics", "best_model",
     "fitted_history", "forecast_residuals", "residual_bands", "overfit_gap", "model_scorecard",
     "holdout_breakdown", "holdout_footer", "holdout_report_labels", "ensemble_forecast",
