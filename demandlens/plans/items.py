@@ -138,6 +138,35 @@ def distinct_menu_names(bill_lines: DataFrame, menu_items: DataFrame) -> DataFra
 # --------------------------------------------------------------------------- jobs
 
 
+def category_mix_per_bill(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """Per outlet-month and menu category: the paid bills holding at least one live line
+    of the category, the month's bills with any live menu line, and their share.
+
+    Lines arrive partitioned by bill id, so each bill's set of categories (at most the
+    number of menu categories) is gathered without a further shuffle; the month total
+    rides along as one extra marked row per bill, so one aggregate yields both counts.
+    """
+    cats = lines.join(menu(menu_items).select("item_code", "category"), "item_code")
+    per_bill = cats.groupBy("bill_id", "outlet_id", month_start("biz_date").alias("month")).agg(
+        F.collect_set("category").alias("cats")
+    )
+    marks = F.concat(
+        F.transform("cats", lambda c: F.struct(c.alias("category"), F.lit(False).alias("is_total"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("category"), F.lit(True).alias("is_total"))),
+    )
+    counts = (
+        per_bill.select("outlet_id", "month", F.explode(marks).alias("m"))
+        .groupBy("outlet_id", "month", "m.category", "m.is_total")
+        .agg(F.count(F.lit(1)).cast("long").alias("bills"))
+    )
+    month_bills = F.max(F.when(F.col("is_total"), F.col("bills"))).over(Window.partitionBy("outlet_id", "month"))
+    out = counts.withColumn("month_bills", month_bills).where(~F.col("is_total"))
+    return out.select(
+        "outlet_id", "month", "category", "bills", "month_bills",
+        safe_ratio("bills", "month_bills").alias("share"),
+    )
+
+
 def _lines(t: Tables) -> DataFrame:
     return live_lines(t.bill_lines, clean_bills(t.bills, t.outlets), t.menu_items)
 
@@ -236,3 +265,9 @@ def run_item_classification(spark: SparkSession, root: str) -> DataFrame:
     items = item_performance(_lines(t), t.menu_items)
     return item_classification(items, category_codes(t.menu_items, "item_name"))
 
+
+
+def run_category_mix_per_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each outlet-month's bills that hold each menu category."""
+    t = Tables(spark, root)
+    return category_mix_per_bill(_lines(t), t.menu_items)

@@ -153,3 +153,17 @@ last AS (SELECT max(month) AS last_month FROM active)""",
 FROM sizes s CROSS JOIN offs o CROSS JOIN last l
 LEFT JOIN ret r ON r.cohort = s.cohort AND r.months_since = o.months_since""",
 )
+
+CATEGORY_MIX_PER_BILL_SQL = with_ctes(
+    *_L,
+    """
+cat AS (
+  SELECT DISTINCT l.bill_id, l.outlet_id, CAST(date_trunc('month', l.biz_date) AS DATE) AS month, m.category
+  FROM live_lines l JOIN menu m ON m.item_code = l.item_code
+),
+tot AS (SELECT outlet_id, month, count(DISTINCT bill_id) AS month_bills FROM cat GROUP BY ALL)""",
+    select="""SELECT c.outlet_id, c.month, c.category, count(*) AS bills, t.month_bills,
+  CAST(count(*) AS DOUBLE) / t.month_bills AS share
+FROM cat c JOIN tot t ON t.outlet_id = c.outlet_id AND t.month = c.month
+GROUP BY c.outlet_id, c.month, c.category, t.month_bills""",
+)

@@ -35,7 +35,7 @@ NAMES = [
     "fitted_history", "forecast_residuals", "residual_bands", "overfit_gap", "model_scorecard",
     "holdout_breakdown", "holdout_footer", "holdout_report_labels", "ensemble_forecast",
     "forecast_table", "revenue_projection",
-    "item_performance", "top_items_per_outlet", "category_season_share", "item_monthly_trend",
+    "item_performance", "top_items_per_outlet", "category_season_share", "item_monthly_trend", "category_mix_per_bill",
     "distinct_menu_names", "category_codes", "customer_summary", "guest_cohort_retention", "hash_split",
     "guest_visit_parse", "tenure_recency",
 ]
