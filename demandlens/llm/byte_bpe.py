@@ -10,19 +10,26 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 
-#: Pieces a worker remembers before it encodes further ones without keeping them.
+#: Pieces a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+_PUNCTUATION = ".,;:!?"
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 class PieceEncoder:
-    """Ids (little-endian unsigned 32-bit) of text pieces under one tokenizer file."""
+    """Ids (little-endian unsigned 32-bit) of whole texts under one tokenizer file.
+
+    ``words`` holds the ids of words with the space before them, ``openings`` those of
+    pieces without one: the first of a text, and punctuation behind a word.
+    """
 
     def __init__(self, path: str):
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.openings: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
 
@@ -30,29 +37,49 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
 
-    def _learn(self, pieces: set[str]) -> None:
-        waiting = list(pieces)
-        if not waiting:
-            return
-        found = self.tokenizer.encode(waiting, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(waiting))
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece on its own, in one call of the library."""
+        if not pieces:
+            return []
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
         ids, ends = np.array(found.ids, "<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
-        self.known.update(zip(waiting, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        return [*map(ids.__getitem__, map(slice, [0, *ends], ends))]
+
+    def _learn(self, words: set[str], openings: set[str]) -> None:
+        """Letters never join with the punctuation behind them, so these are learned apart."""
+        cores = {word: word.rstrip(_PUNCTUATION) for word in words}
+        parted = {word: core for word, core in cores.items() if core != word and core.isalpha()}
+        whole = [*(words.difference(parted) | set(parted.values()).difference(self.words))]
+        self.words.update(zip(whole, self._ids([" " + word for word in whole])))
+        starts = [*openings.union(word[len(core) :] for word, core in parted.items()).difference(self.openings)]
+        self.openings.update(zip(starts, self._ids(starts)))
+        for word, core in parted.items():
+            self.words[word] = self.words[core] + self.openings[word[len(core) :]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         found = []
         for start in range(0, len(texts), 256):
-            cut = [pieces_of(text or "") for text in texts[start : start + 256]]
-            missing = set().union(*(set(pieces).difference(self.known) for pieces in cut))
-            self._learn(missing)
-            found += [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-            if len(self.known) > REMEMBERED:
-                for piece in missing:
-                    del self.known[piece]
+            cut = [_words_of(text or "") for text in texts[start : start + 256]]
+            if len(self.words) + len(self.openings) > REMEMBERED:
+                self.words.clear()
+                self.openings.clear()
+            unseen = set().union(*(filterfalse(self.words.__contains__, words) for _, words in cut))
+            self._learn(unseen, {first for first, _ in cut})
+            found += [self.openings[first] + b"".join(map(self.words.__getitem__, words)) for first, words in cut]
         return found
 
 
+def _words_of(text: str) -> tuple[str, list[str]]:
+    """What stands before the first cut, and the words behind it without their space."""
+    if "  " in text:
+        first, *pieces = _WORD_START.split(text)
+        return first, [piece[1:] for piece in pieces]
+    first, *words = text.split(" ")
+    return first, words
+
+
 def pieces_of(text: str) -> list[str]:
     """The text cut before each space that stands alone between two words."""
     if "  " in text or "\0" in text:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,10 @@ from demandlens.llm.byte_bpe import load_piece_encoder
 from demandlens.sources.storage import shared_path
 
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 8
+ROUNDS = 6
 #: Occurrences from which a pair is worth a rule.
 LEAST_USES = 12
-RULES_PER_ROUND = 1_800
+RULES_PER_ROUND = 2_400
 
 BLOCK_SCHEMA = (
     "part int, block int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
@@ -91,10 +92,14 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return symbols.astype("<u2" if narrow else "<u4"), per_document, found.astype(np.int64), base
 
 
+@lru_cache(2)
+def _single_ids(count: int) -> list[bytes]:
+    return [k.to_bytes(4, "little") for k in range(count)]
+
+
 def expansions(rules: np.ndarray, base: int) -> list[bytes]:
     """What each symbol stands for: little-endian unsigned 32-bit ids."""
-    raw = np.arange(base, dtype="<u4").tobytes()
-    found = [raw[at : at + 4] for at in range(0, len(raw), 4)]
+    found = [*_single_ids(base)]
     for left, right in rules.tolist():
         found.append(found[left] + found[right])
     return found
