@@ -41,7 +41,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send rows to Python in smaller batches: documents are long, and a batch is held whole."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    keep_batches_small(spark)
     return spark.read.parquet(table_path(folder, "documents"))
 
 
