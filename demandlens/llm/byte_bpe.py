@@ -15,7 +15,7 @@ from itertools import filterfalse
 import numpy as np
 
 #: Pieces a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _PUNCTUATION = ".,;:!?"
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 

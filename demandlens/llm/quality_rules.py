@@ -179,7 +179,10 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
             | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")),
         )
         .withColumn("kept", ~F.col("base_failed") & ~odd)
-        .select(*[F.col("row")[c].alias(c) for c in documents.columns if c not in added], *added)
+        # One measured row each. A later filter stays above this step; pushed below the
+        # measures it would repeat them once for each use.
+        .select("row", F.explode(F.array(F.struct(*added))).alias("measured"))
+        .select(*[F.col("row")[c].alias(c) for c in documents.columns if c not in added], "measured.*")
     )
 
 
@@ -187,5 +190,4 @@ def keep_good(documents: DataFrame, limits: QualityLimits = QualityLimits()) ->
     """The rows of ``documents`` that the rules keep, with their columns as they are."""
     row = F.struct(*[F.col(c) for c in documents.columns]).alias("whole")
     judged = judge_quality(documents.select("lang", "text", row), limits)
-    # Not a filter: pushed below the measures, it would repeat them once for each use.
-    return judged.select(F.explode(F.array_repeat("whole", F.col("kept").cast("int"))).alias("whole")).select("whole.*")
+    return judged.where("kept").select("whole.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Parts above which a word is merged with a heap.
 LONG_WORD = 200
 #: Words a worker remembers; it merges further ones without keeping them.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 _NO_RANK = 1 << 40
 
 
