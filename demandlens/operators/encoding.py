@@ -3,8 +3,7 @@ standardisation fitted on training rows only.
 
 Vocabularies (the distinct levels of a categorical column) are computed with a
 distributed ``distinct`` and only the levels themselves reach the Spark driver, to name
-the indicator columns; a vocabulary larger than ``max_levels`` raises instead of being
-cut, so no level is ever dropped silently.
+the indicator columns; every level gets its column.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from demandlens.functions.columns import col_of, norm_level
 from demandlens.functions.hashing import hash_unit
 
-MAX_LEVELS = 10_000
-
 
 def category_codes(df: DataFrame, col: str, name: str = "code") -> DataFrame:
     """One row per distinct non-NULL value of ``col`` with its 0-based position in
@@ -29,14 +26,9 @@ def category_codes(df: DataFrame, col: str, name: str = "code") -> DataFrame:
     return vocab.select(col, (F.row_number().over(w) - 1).cast("int").alias(name))
 
 
-def levels(df: DataFrame, col: str | Column, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-NULL values of a column (a bounded vocabulary)."""
-    values = (
-        df.select(col_of(col).alias("v")).where(F.col("v").isNotNull()).distinct()
-        .limit(max_levels + 1).collect()
-    )
-    if len(values) > max_levels:
-        raise ValueError(f"more than {max_levels} levels; encode this column another way")
+def levels(df: DataFrame, col: str | Column) -> list[str]:
+    """Sorted distinct non-NULL values of a column."""
+    values = df.select(col_of(col).alias("v")).where(F.col("v").isNotNull()).distinct().collect()
     return sorted(r["v"] for r in values)
 
 
@@ -50,7 +42,6 @@ def one_hot(
     cols: Sequence[str],
     vocab: dict[str, Sequence[str]] | None = None,
     normalize=norm_level,
-    max_levels: int = MAX_LEVELS,
 ) -> tuple[DataFrame, dict[str, list[str]]]:
     """Add one 0/1 column per level of each column in ``cols`` (every level kept).
 
@@ -61,7 +52,7 @@ def one_hot(
     vocab = dict(vocab or {})
     for c in cols:
         if c not in vocab:
-            vocab[c] = levels(df, normalize(c), max_levels)
+            vocab[c] = levels(df, normalize(c))
     out = df
     for c in cols:
         out = out.withColumns(one_hot_columns(normalize(c), c, vocab[c]))

@@ -18,7 +18,6 @@ iterative fits and spread over a number of partitions that follows their row cou
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -31,24 +30,23 @@ from pyspark.sql import functions as F
 from demandlens.operators.encoding import fit_standardizer, scaling_of
 from demandlens.sources.storage import ensure_checkpoint_dir
 
-ROWS_PER_PARTITION = 200_000
+#: Tasks that share a training table, whatever its size.
+TRAINING_SHARDS = 4
 
 # Memory for the per-node statistics of one pass over the data when growing trees. A
 # larger budget splits more nodes per pass (fewer Spark jobs); the trees are the same.
 NODE_BATCH_MB = 1024
 
 
-def training_frame(train: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, int]:
-    """Cache the training columns, spread over partitions by size; returns (frame, n)."""
-    data = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    if parts != data.rdd.getNumPartitions():
-        spread = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        spread.count()
-        data.unpersist()
-        data = spread
-    return data, n
+def training_frame(train: DataFrame, cols: Sequence[str], shards: int = TRAINING_SHARDS) -> tuple[DataFrame, int]:
+    """Cache the training columns; returns (frame, n).
+
+    Rows are dealt and ordered by their values, so trees draw the same samples from the
+    same rows however the input was stored.
+    """
+    data = train.select(*cols).repartition(shards, *cols).sortWithinPartitions(*cols)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    return data, data.count()
 
 
 def standardize_stage(scaling: dict[str, tuple[float, float]], cols: Sequence[str], suffix: str = "__z") -> SQLTransformer:

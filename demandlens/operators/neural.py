@@ -306,7 +306,8 @@ def schema_cols(schema: str) -> list[str]:
 
 
 def predict(data: DataFrame, model: Model, keep: Sequence[str], name: str = "prediction") -> DataFrame:
-    """Score rows in evaluation mode; rows with any NULL feature get a NULL prediction."""
+    """Score rows in evaluation mode; a missing feature counts as the
+    training mean, which is 0 on standardised features."""
     layout = model.layout
     shared = data.sparkSession.sparkContext.broadcast(model.state)
     features, mu, sd = list(model.features), model.label_mean, model.label_std
@@ -316,12 +317,8 @@ def predict(data: DataFrame, model: Model, keep: Sequence[str], name: str = "pre
         p, bn, _, _ = layout.unpack(shared.value)
         for pdf in it:
             x = pdf[features].to_numpy(dtype=np.float64, na_value=np.nan)
-            ok = ~np.isnan(x).any(axis=1)
-            pred = np.full(len(pdf), np.nan)
-            if ok.any():
-                pred[ok] = forward(p, bn, x[ok]) * sd + mu
             out = pdf[keep].copy()
-            out[name] = pred
+            out[name] = forward(p, bn, np.nan_to_num(x)) * sd + mu if len(pdf) else []
             yield out
 
     fields = [f for f in data.schema.fields if f.name in keep]

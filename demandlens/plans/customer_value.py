@@ -15,7 +15,6 @@ A run folder (below the shared checkpoint folder) holds:
 from __future__ import annotations
 
 import json
-import math
 import time
 import uuid
 
@@ -32,7 +31,8 @@ from demandlens.sources.files import write_parquet
 from demandlens.sources.storage import ensure_checkpoint_dir, shared_path
 from demandlens.sources.tables import Tables
 
-ROWS_PER_PARTITION = 50_000
+#: Tasks that train side by side and average their weights each epoch, whatever the size.
+TRAINING_SHARDS = 2
 HISTORY_SCHEMA = (
     "epoch int, train_loss double, test_loss double, test_mae double, test_rmse double, "
     "test_r2 double, is_best boolean"
@@ -116,10 +116,8 @@ def train_value_model(
     train_raw = rows.where(F.col("split") == "train")
     scaling = scaling_of(fit_standardizer(train_raw, names))
     scaled = standardize(rows, scaling, names, suffix="")
-    n_train = train_raw.count()
-    parts = max(1, math.ceil(n_train / ROWS_PER_PARTITION))
     cols = ["guest_id", "label", *names]
-    train = scaled.where(F.col("split") == "train").select(*cols).repartition(parts, "guest_id").persist(StorageLevel.MEMORY_AND_DISK)
+    train = scaled.where(F.col("split") == "train").select(*cols).repartition(TRAINING_SHARDS, "guest_id").persist(StorageLevel.MEMORY_AND_DISK)
     test = scaled.where(F.col("split") == "test").select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     lab = train.agg(F.avg("label"), F.stddev_pop("label")).first()
     label_mean = float(lab[0])

@@ -52,7 +52,7 @@ from demandlens.operators.series import (
     trailing_std_column,
 )
 from demandlens.operators.spine import date_spine
-from demandlens.sources.bills import clean_bills, paid_bills, resolved_bills
+from demandlens.sources.bills import CLEAN_BILL_COLUMNS, clean_bills, paid_bills, resolved_bills
 from demandlens.sources.files import write_parquet
 from demandlens.sources.storage import shared_path
 from demandlens.sources.tables import Tables
@@ -388,8 +388,8 @@ def run_clean_bills(spark: SparkSession, root: str) -> DataFrame:
     resolved = resolved_bills(t.bills).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         known = t.outlets.select("outlet_id")
-        write_parquet(resolved.join(known, "outlet_id", "left_semi"), clean_path)
-        write_parquet(resolved.join(known, "outlet_id", "left_anti"), quarantine_path)
+        write_parquet(resolved.join(known, "outlet_id", "left_semi").select(*CLEAN_BILL_COLUMNS), clean_path)
+        write_parquet(resolved.join(known, "outlet_id", "left_anti").select(*CLEAN_BILL_COLUMNS), quarantine_path)
     finally:
         resolved.unpersist()
     return spark.read.parquet(clean_path)

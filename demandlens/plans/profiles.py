@@ -14,6 +14,8 @@ from demandlens.operators import profiles as P
 from demandlens.operators.calendars import event_window, interval_level
 from demandlens.operators.series import months_earlier, order_series
 from demandlens.plans.demand import (
+    SPAN_END,
+    SPAN_START,
     add_weather,
     channel_daily_spine,
     demand_days,
@@ -155,12 +157,14 @@ def refund_rate_monthly(clean: DataFrame) -> DataFrame:
     )
 
 
-def hourly_profile(clean: DataFrame, outlets: DataFrame) -> DataFrame:
+def hourly_profile(
+    clean: DataFrame, outlets: DataFrame, start: str = SPAN_START, end: str = SPAN_END
+) -> DataFrame:
     """Mean paid bills per outlet, weekday (Monday = 0) and hour of opening, over every
     day of the outlet's trading range of that weekday (hours without bills count as 0):
     the staffing view of demand. Bills are first counted per outlet, day and hour, so a
     busy outlet reaches the range check as at most 24 rows per day."""
-    spine = outlet_days(outlets).select("outlet_id", "biz_date")
+    spine = outlet_days(outlets, start, end).select("outlet_id", "biz_date")
     per_hour = paid_bills(clean).groupBy("outlet_id", "biz_date", F.hour("opened_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("bills")
     )

@@ -27,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             _LOCAL_ROOTS[key] = current.rstrip("/")
         else:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that every node of the cluster can reach")
             local = tempfile.mkdtemp(prefix="demandlens-")
             sc.setCheckpointDir(local)
             _LOCAL_ROOTS[key] = local
