@@ -59,6 +59,12 @@ def one_hot(
     return out, {c: list(v) for c, v in vocab.items()}
 
 
+def one_hot_text(df: DataFrame) -> DataFrame:
+    """Replace every text column by one 0/1 column per level; other columns stay as they are."""
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return one_hot(df, text)[0].drop(*text)
+
+
 def hash_split(
     df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42, name: str = "split"
 ) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import time
-import uuid
 
 import numpy as np
 from pyspark import StorageLevel
@@ -28,7 +27,7 @@ from demandlens.operators import neural as N
 from demandlens.operators.encoding import fit_standardizer, hash_split, scaling_of, standardize
 from demandlens.plans.customers import AS_OF, value_features
 from demandlens.sources.files import write_parquet
-from demandlens.sources.storage import ensure_checkpoint_dir, shared_path
+from demandlens.sources.storage import content_mark, ensure_checkpoint_dir, fresh_path, keep_table, shared_path
 from demandlens.sources.tables import Tables
 
 #: Tasks that train side by side and average their weights each epoch, whatever the size.
@@ -80,20 +79,31 @@ def _last_epoch(spark: SparkSession, run_dir: str) -> int:
         return 0
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh run folder below ``models/<name>`` and a pointer to it as the latest run."""
-    run_dir = shared_path(spark, "models", name, f"run-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}")
-    pointer = spark.createDataFrame([(run_dir,)], "run_dir string")
-    write_parquet(pointer, shared_path(spark, "models", name, "latest"))
-    return run_dir
+def _finished_runs(guests: DataFrame) -> str:
+    spark = guests.sparkSession
+    return shared_path(spark, "models", "customer_value", content_mark(guests, guests.columns), "finished")
 
 
-def latest_run_dir(spark: SparkSession, name: str) -> str | None:
-    """The run folder most recently started under ``models/<name>``, if any."""
+def train_and_save(guests: DataFrame) -> tuple[str, DataFrame]:
+    """Train on ``guests`` in a new run folder and list it as finished for these guests.
+    Returns the folder and the test guests' predictions as written."""
+    spark = guests.sparkSession
+    run_dir = fresh_path(spark, "models", "customer_value")
+    model, test = train_value_model(spark, guests, run_dir)
+    tested = N.predict(test, model, ["guest_id", "label"])
+    out = keep_table(tested.select("guest_id", F.col("label").alias("actual"), "prediction"), "customer_value_test")
+    test.unpersist()
+    done = spark.createDataFrame([(time.time(), run_dir)], "at double, run_dir string")
+    done.write.mode("append").parquet(_finished_runs(guests))
+    return run_dir, out
+
+
+def trained_run(guests: DataFrame) -> str:
+    """Folder of the latest finished run on the same guests; trains if there is none."""
     try:
-        return spark.read.parquet(shared_path(spark, "models", name, "latest")).first()["run_dir"]
+        return guests.sparkSession.read.parquet(_finished_runs(guests)).agg(F.max_by("run_dir", "at")).first()[0]
     except AnalysisException:
-        return None
+        return train_and_save(guests)[0]
 
 
 def train_value_model(
@@ -173,22 +183,12 @@ def _guests(spark: SparkSession, root: str) -> DataFrame:
 
 def run_customer_value_training(spark: SparkSession, root: str) -> DataFrame:
     """Train with early stopping; one row per test guest with the best model's prediction."""
-    run_dir = new_run_dir(spark, "customer_value")
-    model, test = train_value_model(spark, _guests(spark, root), run_dir)
-    preds = N.predict(test, model, ["guest_id", "label"])
-    out = preds.select("guest_id", F.col("label").alias("actual"), "prediction")
-    path = shared_path(spark, "tables", "customer_value_test_predictions")
-    write_parquet(out, path)
-    test.unpersist()
-    return spark.read.parquet(path)
+    return train_and_save(_guests(spark, root))[1]
 
 
 def run_training_epoch_history(spark: SparkSession, root: str) -> DataFrame:
     """Per-epoch losses and test metrics of the training run, with the best epoch."""
-    run_dir = new_run_dir(spark, "customer_value")
-    _, test = train_value_model(spark, _guests(spark, root), run_dir)
-    test.unpersist()
-    return spark.read.parquet(f"{run_dir}/history").orderBy("epoch")
+    return spark.read.parquet(f"{trained_run(_guests(spark, root))}/history").orderBy("epoch")
 
 
 def score_guests(spark: SparkSession, guests: DataFrame, run_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -204,22 +204,15 @@ def score_guests(spark: SparkSession, guests: DataFrame, run_dir: str, as_of: st
 
 
 def run_customer_value_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Load the saved model (training first if none is saved) and score all guests."""
-    run_dir = latest_run_dir(spark, "customer_value")
-    if run_dir is None or _last_epoch(spark, run_dir) == 0:
-        run_dir = new_run_dir(spark, "customer_value")
-        _, test = train_value_model(spark, _guests(spark, root), run_dir)
-        test.unpersist()
-    scored = score_guests(spark, _guests(spark, root), run_dir)
-    path = shared_path(spark, "tables", "customer_value_scores")
-    write_parquet(scored, path)
-    return spark.read.parquet(path)
+    """Score all guests with the model saved for them (trained first if there is none)."""
+    guests = _guests(spark, root)
+    return keep_table(score_guests(spark, guests, trained_run(guests)), "customer_value_scores")
 
 
 def run_clv_training_resume(spark: SparkSession, root: str, interrupt_after: int = 3) -> DataFrame:
     """Start a fresh run, stop it after ``interrupt_after`` epochs, then resume it from the
     last saved epoch to completion; returns the full epoch history."""
-    first_dir = new_run_dir(spark, "customer_value_resumed")
+    first_dir = fresh_path(spark, "models", "customer_value_resumed")
     guests = _guests(spark, root)
     _, test = train_value_model(spark, guests, first_dir, stop_after=interrupt_after)
     test.unpersist()

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +52,7 @@ from demandlens.operators.series import (
 )
 from demandlens.operators.spine import date_spine
 from demandlens.sources.bills import CLEAN_BILL_COLUMNS, clean_bills, paid_bills, resolved_bills
-from demandlens.sources.files import write_parquet
-from demandlens.sources.storage import shared_path
+from demandlens.sources.storage import fresh_path, keep_table
 from demandlens.sources.tables import Tables
 
 # Default span of the demand series, both ends included.
@@ -299,10 +297,14 @@ def monthly_history(monthly: DataFrame, keys=("outlet_id",), order: str = "date"
     )
 
 
+def complete_months(rollup: DataFrame) -> DataFrame:
+    """Model-ready outlet-months of a monthly roll-up: history added, only complete rows."""
+    return monthly_history(rollup).select(*MONTHLY_FEATURE_COLUMNS).dropna(how="any")
+
+
 def monthly_feature_table(daily_features: DataFrame) -> DataFrame:
     """Model-ready outlet-months: roll-up, history, and only complete rows."""
-    monthly = monthly_history(monthly_rollup(daily_features))
-    return monthly.select(*MONTHLY_FEATURE_COLUMNS).dropna(how="any")
+    return complete_months(monthly_rollup(daily_features))
 
 
 # --------------------------------------------------------------------------- next month
@@ -379,20 +381,16 @@ def _spine_rows(t: Tables) -> DataFrame:
 
 
 def run_clean_bills(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the bill feed: writes the cleaned table and the quarantine of bills with
-    unknown outlets to the shared folder and returns the cleaned table as written."""
+    """Clean the bill feed and write it once, bills of unknown outlets in a partition of
+    their own (the quarantine); returns the bills of known outlets as written."""
     t = Tables(spark, root)
-    clean_path = shared_path(spark, "tables", "clean_bills")
-    quarantine_path = shared_path(spark, "tables", "bill_quarantine")
-    # Resolved once, written twice: keep it for the second write instead of re-shuffling.
-    resolved = resolved_bills(t.bills).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        known = t.outlets.select("outlet_id")
-        write_parquet(resolved.join(known, "outlet_id", "left_semi").select(*CLEAN_BILL_COLUMNS), clean_path)
-        write_parquet(resolved.join(known, "outlet_id", "left_anti").select(*CLEAN_BILL_COLUMNS), quarantine_path)
-    finally:
-        resolved.unpersist()
-    return spark.read.parquet(clean_path)
+    known = t.outlets.select("outlet_id", F.lit(True).alias("is_known")).distinct()
+    marked = resolved_bills(t.bills).join(known, "outlet_id", "left").select(
+        *CLEAN_BILL_COLUMNS, F.coalesce("is_known", F.lit(False)).alias("is_known")
+    )
+    path = fresh_path(spark, "tables", "clean_bills")
+    marked.write.partitionBy("is_known").parquet(path)
+    return spark.read.schema(marked.schema).parquet(path).where("is_known").select(*CLEAN_BILL_COLUMNS)
 
 
 def run_daily_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -496,8 +494,9 @@ def run_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monthly_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Model-ready monthly table (lags, trailing means, change; complete rows only)."""
-    return monthly_feature_table(daily_feature_table(Tables(spark, root)))
+    """Write the model-ready monthly table (lags, trailing means, change; complete rows
+    only) and return it as written."""
+    return keep_table(monthly_feature_table(daily_feature_table(Tables(spark, root))), "monthly_features")
 
 
 def run_lag_features(spark: SparkSession, root: str) -> DataFrame:

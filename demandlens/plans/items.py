@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.calendar import month_start, season_name
 from demandlens.functions.columns import change_ratio, norm_key, safe_ratio
-from demandlens.operators.encoding import category_codes, hash_split, one_hot
+from demandlens.operators.encoding import category_codes, hash_split, one_hot, one_hot_text
 from demandlens.operators.spine import date_spine
 from demandlens.sources.bills import clean_bills, paid_bills
+from demandlens.sources.storage import ensure_checkpoint_dir, keep_table
 from demandlens.sources.tables import Tables
 
 # The seven menu categories in their canonical spelling.
@@ -167,6 +168,35 @@ def category_mix_per_bill(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
     )
 
 
+def pair_affinity(lines: DataFrame) -> DataFrame:
+    """How often two items share a bill, and how far that exceeds chance.
+
+    Bills with the same set of items are counted together first, so pairs are formed once
+    per distinct basket; a basket holds at most the menu. An item paired with itself gives
+    the bills that hold it.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    held = lines.where(F.col("quantity") > 0).groupBy("bill_id").agg(F.sort_array(F.collect_set("item_code")).alias("items"))
+    baskets = held.groupBy("items").agg(F.count(F.lit(1)).alias("bills")).checkpoint()
+    all_bills = baskets.agg(F.coalesce(F.sum("bills"), F.lit(0))).first()[0]
+    partners = lambda a, at: F.transform(F.slice("items", at + 1, F.size("items")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = baskets.select(F.explode(F.flatten(F.transform("items", partners))).alias("pair"), "bills")
+    counts = pairs.groupBy(F.col("pair.a").alias("item_a"), F.col("pair.b").alias("item_b")).agg(
+        F.sum("bills").alias("bills_together")
+    )
+    alone = F.when(F.col("item_a") == F.col("item_b"), F.col("bills_together"))
+    both = counts.withColumns(
+        {f"bills_{x}": F.max(alone).over(Window.partitionBy(f"item_{x}")) for x in ("a", "b")}
+    ).where(F.col("item_a") != F.col("item_b"))
+    return both.withColumns(
+        {
+            "confidence_ab": F.col("bills_together") / F.col("bills_a"),
+            "confidence_ba": F.col("bills_together") / F.col("bills_b"),
+            "lift": F.col("bills_together") / F.col("bills_a") * all_bills / F.col("bills_b"),
+        }
+    )
+
+
 def _lines(t: Tables) -> DataFrame:
     return live_lines(t.bill_lines, clean_bills(t.bills, t.outlets), t.menu_items)
 
@@ -256,18 +286,41 @@ def item_classification(
     out = scored.join(names, "prediction", "left").select(
         "item_code", F.col("item_name").alias("actual"), "predicted"
     )
-    return out.withColumn("correct", (F.col("actual") == F.col("predicted")).cast("int"))
+    return out.withColumn("correct", F.col("actual").eqNullSafe(F.col("predicted")).cast("int"))
+
+
+def accuracy(classified: DataFrame) -> DataFrame:
+    """Classified and correctly classified items and their ratio, NULL without any item."""
+    counts = classified.agg(
+        F.count(F.lit(1)).alias("test_items"), F.coalesce(F.sum("correct"), F.lit(0)).cast("long").alias("correct_items")
+    )
+    return counts.withColumn("accuracy", safe_ratio("correct_items", "test_items"))
 
 
 def run_item_classification(spark: SparkSession, root: str) -> DataFrame:
     """Holdout predictions of the item classifier (accuracy = mean of ``correct``)."""
     t = Tables(spark, root)
-    items = item_performance(_lines(t), t.menu_items)
+    # Written first: encoding, fitting and scoring then read the few items, not the bill lines.
+    items = keep_table(item_performance(_lines(t), t.menu_items), "item_performance")
     return item_classification(items, category_codes(t.menu_items, "item_name"))
 
 
-
 def run_category_mix_per_bill(spark: SparkSession, root: str) -> DataFrame:
     """Share of each outlet-month's bills that hold each menu category."""
     t = Tables(spark, root)
     return category_mix_per_bill(_lines(t), t.menu_items)
+
+
+def run_item_classification_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout accuracy of the item classifier."""
+    return accuracy(run_item_classification(spark, root))
+
+
+def run_item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items that are bought together."""
+    return pair_affinity(_lines(Tables(spark, root)))
+
+
+def run_item_table_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """The item table with every text column replaced by 0/1 columns."""
+    return one_hot_text(keep_table(run_item_performance(spark, root), "item_performance"))

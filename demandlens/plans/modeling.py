@@ -8,10 +8,12 @@ computed by ``transform`` on the distributed tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +23,9 @@ from demandlens.functions.columns import to_whole
 from demandlens.operators import evaluation as E
 from demandlens.operators import models as M
 from demandlens.operators.rollup import monthly_rollup
-from demandlens.plans.demand import FEATURES, LABEL, daily_feature_table, monthly_feature_table, next_month_features
+from demandlens.plans.demand import FEATURES, LABEL, complete_months, daily_feature_table, next_month_features
 from demandlens.plans.forecasting import ORDER_VALUE, holdout_split
-from demandlens.sources.files import write_parquet
-from demandlens.sources.storage import shared_path
+from demandlens.sources.storage import content_mark, fresh_path, keep_table, shared_path
 from demandlens.sources.tables import Tables
 
 KEYS = ("outlet_id",)
@@ -33,53 +34,74 @@ KEYS = ("outlet_id",)
 MODEL_NAMES = ("forest", "boosting", "ridge")
 
 
-@dataclass
-class FittedModels:
-    ridge: PipelineModel
-    forest: PipelineModel
-    boosting: PipelineModel
+FITS = {
+    "forest": lambda train: M.fit_forest(train, FEATURES, LABEL, trees=300, depth=8, min_leaf=2, seed=42),
+    "boosting": lambda train: M.fit_boosting(train, FEATURES, LABEL, rounds=300, depth=5, rate=0.05, seed=42),
+    "ridge": lambda train: M.fit_ridge(train, FEATURES, LABEL, alpha=10.0),
+}
 
-    def items(self):
-        return [("forest", self.forest), ("boosting", self.boosting), ("ridge", self.ridge)]
 
+def fitted_model(split_monthly: DataFrame, name: str) -> PipelineModel:
+    """The model ``name`` of the training rows, fitted and saved unless a model of the same
+    rows is there already. Every job on the same tables thus speaks of the same model."""
+    spark = split_monthly.sparkSession
+    train = split_monthly.where(F.col("split") == "train")
+    mark = content_mark(train, [*FEATURES, LABEL])
+    finished = shared_path(spark, "models", name, mark, "finished")
+    try:
+        path = spark.read.parquet(finished).agg(F.min("path")).first()[0]
+    except AnalysisException:
+        path = fresh_path(spark, "models", name, mark)
+        FITS[name](train).write().save(path)
+        spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(finished)
+    return PipelineModel.load(path)
 
-def fit_models(split_monthly: DataFrame, features=FEATURES, label: str = LABEL) -> FittedModels:
-    """Fit the three models once on the pooled training rows.
 
-    The fits are independent, so they are submitted from three driver threads and their
-    Spark jobs share the cluster; boosting's hundreds of sequential small jobs then no
-    longer wait behind the forest. Each fit is seeded, so the models do not depend on
-    the interleaving.
-    """
-    train = split_monthly.where(F.col("split") == "train")
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        ridge = pool.submit(M.fit_ridge, train, features, label, alpha=10.0)
-        forest = pool.submit(M.fit_forest, train, features, label, trees=300, depth=8, min_leaf=2, seed=42)
-        boosting = pool.submit(M.fit_boosting, train, features, label, rounds=300, depth=5, rate=0.05, seed=42)
-        return FittedModels(ridge=ridge.result(), forest=forest.result(), boosting=boosting.result())
+def fitted_models(split_monthly: DataFrame) -> dict[str, PipelineModel]:
+    """All three models by name. Fits run side by side: boosting's many small jobs then do not
+    wait behind the forest. Each is seeded, so the order in which they run does not matter."""
+    with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
+        return dict(zip(MODEL_NAMES, pool.map(lambda name: fitted_model(split_monthly, name), MODEL_NAMES)))
 
 
-def model_predictions(models: FittedModels, split_monthly: DataFrame) -> DataFrame:
-    """One row per model, outlet and month: split, actual and the model's raw output."""
-    base = split_monthly.select(*KEYS, "date", "split", F.col(LABEL).cast("long").alias("actual"), *FEATURES)
-    parts = []
+def member_predictions(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """``rows`` with each model's raw output in a column of its name, NULL in all of them where
+    a feature is missing (trees would otherwise still return a number)."""
+    complete = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in FEATURES])
     for name, model in models.items():
-        scored = M.predict(model, base).select(
-            *KEYS, "date", F.lit(name).alias("model"), "split", "actual", "prediction"
-        )
-        parts.append(scored)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = M.predict(model, rows, name)
+    return rows.withColumns({name: F.when(complete, F.col(name)) for name in models})
+
+
+def model_predictions(models: dict[str, PipelineModel], split_monthly: DataFrame) -> DataFrame:
+    """One row per model, outlet and month: split, actual and the model's raw output."""
+    scored = member_predictions(models, split_monthly.withColumn("actual", F.col(LABEL).cast("long")))
+    outputs = F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("prediction")) for n in models])
+    return scored.select(*KEYS, "date", "split", "actual", F.explode(outputs).alias("m")).select(
+        *KEYS, "date", "m.model", "split", "actual", "m.prediction"
+    )
+
+
+def member_forecasts(models: dict[str, PipelineModel], rows: DataFrame, passed: Sequence[str]) -> DataFrame:
+    """Per row of ``rows`` the models' rounded forecasts and their rounded mean (``ensemble``):
+    the columns ``passed``, ``model`` and ``forecast_orders``."""
+    outputs = [F.struct(F.lit(n).alias("model"), to_whole(n).alias("forecast_orders")) for n in models]
+    mean = F.struct(F.lit("ensemble").alias("model"), E.ensemble_mean(list(models)).alias("forecast_orders"))
+    scored = member_predictions(models, rows)
+    return scored.select(*passed, F.explode(F.array(*outputs, mean)).alias("m")).select(*passed, "m.*")
+
+
+def kept_rollup(t: Tables) -> DataFrame:
+    """The monthly roll-up, written so that several steps can read it."""
+    return keep_table(monthly_rollup(daily_feature_table(t)), "monthly_rollup")
 
 
 def split_monthly_table(t: Tables) -> DataFrame:
-    return holdout_split(monthly_feature_table(daily_feature_table(t)))
+    return holdout_split(complete_months(kept_rollup(t)))
 
 
 def next_month_forecast(
-    models: FittedModels,
+    models: dict[str, PipelineModel],
     next_rows: DataFrame,
     predictions: DataFrame,
     order_value: float = ORDER_VALUE,
@@ -87,20 +109,8 @@ def next_month_forecast(
     """Per outlet: each model's rounded forecast for the next month, the rounded mean of
     the three (ensemble), orders per day, revenue, and the outlet's best model by test
     MAPE (ties: forest, boosting, ridge)."""
-    base = next_rows.select(*KEYS, F.col("date").alias("forecast_month"), *FEATURES)
-    wide = base
-    for name, model in models.items():
-        scored = M.predict(model, base.select(*KEYS, *FEATURES)).select(*KEYS, F.col("prediction").alias(name))
-        wide = wide.join(scored, list(KEYS))
-    members = [to_whole(n).alias(n) for n, _ in models.items()]
-    wide = wide.select(*KEYS, "forecast_month", *members)
-    rows = F.array(
-        *[F.struct(F.lit(n).alias("model"), F.col(n).alias("forecast_orders")) for n in MODEL_NAMES],
-        F.struct(F.lit("ensemble").alias("model"), E.ensemble_mean(list(MODEL_NAMES)).alias("forecast_orders")),
-    )
-    long = wide.select(*KEYS, "forecast_month", F.explode(rows).alias("r")).select(
-        *KEYS, "forecast_month", "r.model", "r.forecast_orders"
-    )
+    rows = next_rows.withColumn("forecast_month", F.col("date"))
+    long = member_forecasts(models, rows, [*KEYS, "forecast_month"])
     metrics = E.error_metrics(predictions, [*KEYS, "model", "split"])
     best = E.best_model(metrics, KEYS, MODEL_NAMES).select(*KEYS, "best_model")
     f = F.col("forecast_orders").cast("double")
@@ -115,6 +125,55 @@ def next_month_forecast(
     )
 
 
+def under_scenarios(next_rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Every feature row once per scenario, with the values that the scenario sets.
+
+    A NULL or NaN in a scenario leaves the outlet's own value. Rows are repeated per scenario
+    and then look theirs up by position.
+    """
+    own = dict(next_rows.dtypes)
+    sets = [c for c in scenarios.columns if c in FEATURES]
+    numbered = scenarios.select(
+        F.row_number().over(Window.orderBy("scenario_id")).alias("position"),
+        "scenario_id", "scenario_name", F.struct(*sets).alias("set"),
+    )
+    positions = F.explode(F.sequence(F.lit(1), F.lit(scenarios.count())))
+    given = {c: F.when(~F.isnan(F.col("set")[c].cast("double")), F.col("set")[c]) for c in sets}
+    return next_rows.withColumn("position", positions).join(numbered, "position").withColumns(
+        {c: F.coalesce(value, F.col(c)).cast(own[c]) for c, value in given.items()}
+    ).drop("position", "set")
+
+
+def scenario_forecast(models: dict[str, PipelineModel], next_rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Next month's orders and revenue per outlet, scenario and model."""
+    rows = under_scenarios(next_rows, scenarios).withColumns(
+        {"forecast_month": F.col("date"), "order_value": F.col("avg_order_value")}
+    )
+    passed = [*KEYS, "scenario_id", "scenario_name", "forecast_month", "order_value"]
+    return member_forecasts(models, rows, passed).select(
+        *KEYS, "scenario_id", "scenario_name", "model", "forecast_month", "order_value", "forecast_orders",
+        (F.col("forecast_orders") / days_in_month("forecast_month")).alias("orders_per_day"),
+        (F.col("forecast_orders") * F.col("order_value")).alias("projected_revenue"),
+    )
+
+
+def fitted_scorecard(predictions: DataFrame) -> DataFrame:
+    """Test and train scores of each outlet's models, the best by test MAPE marked."""
+    metrics = E.error_metrics(predictions, [*KEYS, "model", "split"])
+    of = lambda split, score: F.max(F.when(F.col("split") == split, F.col(score)))
+    scores = metrics.groupBy(*KEYS, "model").agg(
+        *[F.coalesce(of(split, "n"), F.lit(0)).alias(f"n_{split}") for split in ("test", "train")],
+        *[of("test", score).alias(score) for score in ("mape", "mae", "rmse", "r2")],
+        *[of("train", score).alias(f"train_{score}") for score in ("mae", "r2")],
+    )
+    declared = F.array_position(F.array(*map(F.lit, MODEL_NAMES)), F.col("model"))
+    order = F.when(F.col("mape").isNotNull(), F.struct("mape", declared.alias("declared")))
+    best = F.min(order).over(Window.partitionBy(*KEYS))
+    return scores.withColumns(
+        {"r2_gap": F.abs(F.col("train_r2") - F.col("r2")), "is_best": F.coalesce(order == best, F.lit(False))}
+    )
+
+
 def importance_table(spark: SparkSession, forest: PipelineModel, k: int = 15) -> DataFrame:
     """The forest's ``k`` largest importances, ranked (ties by feature name)."""
     rows = M.forest_importances(forest, FEATURES)
@@ -128,50 +187,44 @@ def importance_table(spark: SparkSession, forest: PipelineModel, k: int = 15) ->
 
 
 def run_forecast_model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the three models on train months and return every model's predictions; the
-    predictions table is written to the shared folder and returned as written."""
-    split = split_monthly_table(Tables(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        models = fit_models(split)
-        path = shared_path(spark, "tables", "forecast_model_predictions")
-        write_parquet(model_predictions(models, split), path)
-    finally:
-        split.unpersist()
-    return spark.read.parquet(path)
+    """Every model's predictions on train and test months, written and returned as written."""
+    split = split_monthly_table(Tables(spark, root))
+    return keep_table(model_predictions(fitted_models(split), split), "forecast_predictions")
+
+
+def run_fitted_model_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the fitted models per outlet."""
+    return fitted_scorecard(run_forecast_model_comparison(spark, root))
 
 
 def run_demand_forecast_next_month(spark: SparkSession, root: str) -> DataFrame:
     """Next-month forecast per outlet from the three models and their ensemble; writes the
     forecast table and the model scorecard beside it."""
     t = Tables(spark, root)
-    daily = daily_feature_table(t).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        split = holdout_split(monthly_feature_table(daily)).persist(StorageLevel.MEMORY_AND_DISK)
-        models = fit_models(split)
-        preds = model_predictions(models, split).persist(StorageLevel.MEMORY_AND_DISK)
-        next_rows = next_month_features(t, monthly_rollup(daily))
-        forecast = next_month_forecast(models, next_rows, preds)
-        out_path = shared_path(spark, "tables", "demand_forecast")
-        card_path = shared_path(spark, "tables", "demand_model_scorecard")
-        write_parquet(forecast, out_path)
-        write_parquet(E.model_scorecard(E.error_metrics(preds, [*KEYS, "model", "split"]), KEYS), card_path)
-        preds.unpersist()
-        split.unpersist()
-    finally:
-        daily.unpersist()
-    return spark.read.parquet(out_path)
+    rollup = kept_rollup(t)
+    split = holdout_split(complete_months(rollup))
+    models = fitted_models(split)
+    predictions = keep_table(model_predictions(models, split), "forecast_predictions")
+    keep_table(fitted_scorecard(predictions), "forecast_scorecard")
+    return keep_table(next_month_forecast(models, next_month_features(t, rollup), predictions), "demand_forecast")
+
+
+def run_scenario_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's forecast under every planning scenario."""
+    t = Tables(spark, root)
+    rollup = kept_rollup(t)
+    models = fitted_models(holdout_split(complete_months(rollup)))
+    return scenario_forecast(models, next_month_features(t, rollup), t.scenarios)
 
 
 def run_ridge_fit(spark: SparkSession, root: str) -> DataFrame:
     """Ridge coefficients (standardised scale) and intercept from pooled train months."""
-    split = split_monthly_table(Tables(spark, root))
-    model = M.fit_ridge(split.where(F.col("split") == "train"), FEATURES, LABEL, alpha=10.0)
+    model = fitted_model(split_monthly_table(Tables(spark, root)), "ridge")
     return spark.createDataFrame(M.ridge_coefficients(model, FEATURES), "feature string, coefficient double")
 
 
 def _forest(spark: SparkSession, root: str) -> PipelineModel:
-    split = split_monthly_table(Tables(spark, root))
-    return M.fit_forest(split.where(F.col("split") == "train"), FEATURES, LABEL)
+    return fitted_model(split_monthly_table(Tables(spark, root)), "forest")
 
 
 def run_forest_importances(spark: SparkSession, root: str) -> DataFrame:
@@ -199,17 +252,9 @@ def run_key_drivers_quantile(spark: SparkSession, root: str, quantile: float = 0
 def run_model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Save the ridge pipeline (standardisation included), load it back and score every
     monthly row with both; the two predictions must be identical."""
-    split = split_monthly_table(Tables(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = M.fit_ridge(split.where(F.col("split") == "train"), FEATURES, LABEL, alpha=10.0)
-        path = shared_path(spark, "models", "ridge_forecast")
-        model.write().overwrite().save(path)
-        reloaded = PipelineModel.load(path)
-        base = split.select(*KEYS, "date", *FEATURES)
-        a = M.predict(model, base, "prediction_fitted").select(*KEYS, "date", "prediction_fitted")
-        b = M.predict(reloaded, base, "prediction_reloaded").select(*KEYS, "date", "prediction_reloaded")
-        out_path = shared_path(spark, "tables", "ridge_save_reload")
-        write_parquet(a.join(b, [*KEYS, "date"]), out_path)
-    finally:
-        split.unpersist()
-    return spark.read.parquet(out_path)
+    split = split_monthly_table(Tables(spark, root))
+    model = FITS["ridge"](split.where(F.col("split") == "train"))
+    path = fresh_path(spark, "models", "ridge_reload")
+    model.write().save(path)
+    scored = M.predict(PipelineModel.load(path), M.predict(model, split, "prediction_fitted"), "prediction_reloaded")
+    return keep_table(scored.select(*KEYS, "date", "prediction_fitted", "prediction_reloaded"), "ridge_reload")

@@ -5,7 +5,7 @@ reach and bill-size reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.calendar import month_start, season_name
@@ -26,6 +26,40 @@ from demandlens.sources.bills import clean_bills, paid_bills
 from demandlens.sources.tables import Tables
 
 
+def late_restatement(bills: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Paid bills per outlet-month as known at month end, 7 and 30 days after it, and now.
+
+    Each version of a bill counts from its arrival until the next version replaces it, so
+    one pass over the versions answers every cut-off.
+    """
+    columns = ("outlet_id", "opened_at", "status")
+    versions = bills.groupBy("bill_id", "ingested_at").agg(*[F.max(c).alias(c) for c in columns])
+    replaced = F.lead("ingested_at").over(Window.partitionBy("bill_id").orderBy("ingested_at"))
+    paid = versions.withColumns({"replaced_at": replaced, "month": month_start(F.to_date("opened_at"))}).where(
+        F.col("status") == "PAID"
+    )
+    close = F.add_months("month", 1)
+
+    def known_at(day: Column) -> Column:
+        cutoff = day.cast("timestamp_ntz")
+        current = F.col("replaced_at").isNull() | (F.col("replaced_at") >= cutoff)
+        return F.count_if((F.col("ingested_at") < cutoff) & current)
+
+    counts = paid.join(outlets.select("outlet_id"), "outlet_id", "left_semi").groupBy("outlet_id", "month").agg(
+        known_at(close).alias("orders_at_close"),
+        known_at(F.date_add(close, 7)).alias("orders_7d"),
+        known_at(F.date_add(close, 30)).alias("orders_30d"),
+        F.count_if(F.col("replaced_at").isNull()).alias("orders_final"),
+    )
+    seen = F.greatest("orders_at_close", "orders_7d", "orders_30d", "orders_final") > 0
+    return counts.where(seen).withColumns(
+        {
+            "restated": F.col("orders_final") - F.col("orders_at_close"),
+            "settled_share": safe_ratio("orders_at_close", "orders_final"),
+        }
+    )
+
+
 def run_order_series(spark: SparkSession, root: str) -> DataFrame:
     """Each outlet's daily rows numbered by date from 0."""
     return order_series(run_daily_demand(spark, root), ["outlet_id"], "biz_date").select(
@@ -261,3 +295,8 @@ def run_approx_bill_quantiles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return approx_bill_quantiles(clean_bills(t.bills, t.outlets))
 
+
+def run_late_bill_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each outlet-month's order count still moves after month end."""
+    t = Tables(spark, root)
+    return late_restatement(t.bills, t.outlets)

@@ -9,8 +9,11 @@ session names no such folder (a local run or a test) does this module make one w
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -46,3 +49,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below this library's folder inside the shared root."""
     return "/".join([shared_root(spark), "demandlens", *parts])
+
+
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A shared path that no earlier run has used, so results of earlier runs stay readable."""
+    return shared_path(spark, *parts, uuid.uuid4().hex)
+
+
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own below ``tables/<name>`` and return it as written."""
+    path = fresh_path(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def content_mark(df: DataFrame, cols: Sequence[str]) -> str:
+    """A short text that stands for the rows of ``df`` in any order.
+
+    Doubles count to 4 decimals: sums of the same values may differ in their last bits.
+    """
+    values = [F.round(c, 4) if df.schema[c].dataType.typeName() == "double" else F.col(c) for c in cols]
+    total = F.sum(F.xxhash64(*values).cast("decimal(20,0)"))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(total, F.lit(0)).cast("string").alias("total")).first()
+    return f"{row['n']}_{row['total']}"

@@ -44,6 +44,11 @@ SCHEMAS: dict[str, str] = {
     "weather_daily": (
         "city string, obs_date date, temperature_c double, rainfall_mm double, humidity_pct double"
     ),
+    "scenarios": (
+        "scenario_id long, scenario_name string, promotion_days int, avg_temperature double, "
+        "total_rainfall double, avg_humidity double, heavy_rain_days int, avg_order_value double, "
+        "avg_staff double, avg_google_rating double, menu_item_count int, lockdown_level double"
+    ),
 }
 
 
