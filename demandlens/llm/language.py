@@ -62,17 +62,22 @@ def _descend(gradient, shape: tuple[int, ...], steps: int = 400, rate: float = 1
 
 
 def fit_softmax(rows: np.ndarray, classes: np.ndarray, n_classes: int, decay: float = 1e-4) -> np.ndarray:
-    """Weights (features + bias, classes) of a softmax regression with balanced classes."""
-    wanted = np.eye(n_classes)[classes]
+    """Weights (features + bias, classes) of a softmax regression with balanced classes.
+
+    Weights are sums of rows, so the descent runs over one factor per row and the rows' inner
+    products, which are far fewer than the features.
+    """
+    wanted, products = np.eye(n_classes)[classes], rows @ rows.T
     weight = (1 / np.maximum(1, wanted.sum(0)))[classes][:, None] / n_classes
-    return _descend(lambda w: rows.T @ (weight * (softmax(rows @ w) - wanted)) + decay * w, (rows.shape[1], n_classes))
+    return rows.T @ _descend(lambda a: weight * (softmax(products @ a) - wanted) + decay * a, wanted.shape)
 
 
 def fit_svm(rows: np.ndarray, signs: np.ndarray, decay: float = 1e-3) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss."""
+    """Weights of a linear support vector machine with squared hinge loss, found the same way."""
+    products = rows @ rows.T
     weight = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum()))
-    return _descend(
-        lambda w: -rows.T @ (weight * signs * np.maximum(0, 1 - signs * (rows @ w))) + decay * w, (rows.shape[1],)
+    return rows.T @ _descend(
+        lambda a: decay * a - weight * signs * np.maximum(0, 1 - signs * (products @ a)), signs.shape
     )
 
 
