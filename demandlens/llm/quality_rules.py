@@ -83,7 +83,7 @@ def with_histograms(documents: DataFrame, limits: QualityLimits) -> DataFrame:
         .withColumn(
             "word_counts",
             F.array(
-                *[F.length("common") - F.length(F.replace("common", F.lit(c), F.lit(""))) for c in codes.values()],
+                *[F.expr(f"length(common) - length(replace(common, '{c}', ''))") for c in codes.values()],
                 F.col("n_words") - F.length("common"),
             ).cast("array<long>"),
         )
@@ -100,7 +100,8 @@ def language_references(documents: DataFrame, limits: QualityLimits) -> list[tup
     Documents without a language are one group. One row per language reaches the driver.
     """
     n_classes, n_words = len(_RARE_CLASSES) + 3, len(_vocabulary(limits)) + 1
-    sums = [F.sum(F.col("class_counts")[k]) for k in range(n_classes)] + [F.sum(F.col("word_counts")[k]) for k in range(n_words)]
+    places = [("class_counts", k) for k in range(n_classes)] + [("word_counts", k) for k in range(n_words)]
+    sums = [F.expr(f"sum({counts}[{k}])") for counts, k in places]
     found = with_histograms(documents.select("lang", "text"), limits).groupBy("lang").agg(*sums).collect()
     rows = sorted([int(n) for n in row[1:]] for row in found)
     return [(_shares(r[:n_classes]), _shares(r[n_classes:])) for r in rows if sum(r[:n_classes])]
@@ -113,7 +114,7 @@ def jensen_shannon(shares: Column | str, reference: list[float]) -> Column:
         side = lambda x: F.when(x > 0, x * F.log2(2 * x / (p + q))).otherwise(0.0)
         return side(p) + side(q)
 
-    terms = F.zip_with(shares, F.array(*map(F.lit, reference)), part)
+    terms = F.zip_with(shares, F.expr(f"array({', '.join(f'{x!r}D' for x in reference)})"), part)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
