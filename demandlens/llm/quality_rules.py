@@ -4,7 +4,8 @@ Each text is reduced to two histograms, of character classes and of common words
 compared with those of each language in the corpus by Jensen-Shannon distance; a text that
 is far from every language (shouted or tabular text, symbol noise, one word over and over)
 is rejected. Short texts have rough histograms, so a distance counts only above a minimum
-length. All of it is DataFrame expressions.
+length. Texts without a language, or in one with little text, are never measured against
+themselves: fixed shares of common languages stand in. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +23,42 @@ COMMON_WORDS = {
     "es": "de la que el en y a los del se las por un para con no una su al".split(),
     "fr": "de la le et les des en un une du que est pour dans qui par sur au il".split(),
 }
+#: Shares of ordinary prose: of upper-case letters, digits, stops, other characters, lower-case
+#: letters and words among characters and words together; of common words among the words.
+PROSE = {
+    "de": (
+        [0.0128, 0.0004, 0.0218, 0.0, 0.81, 0.155],
+        {
+            "der": 0.05, "die": 0.0261, "und": 0.0211, "in": 0.0154, "den": 0.0134, "von": 0.0106, "zu": 0.0091,
+            "das": 0.0088, "mit": 0.0074, "sich": 0.007, "des": 0.0059, "auf": 0.0059, "für": 0.0055, "ist": 0.0047,
+            "im": 0.0045, "dem": 0.0043, "eine": 0.0042, "ein": 0.0041, "nicht": 0.0038,
+        },
+    ),
+    "en": (
+        [0.0138, 0.0006, 0.0237, 0.0, 0.7949, 0.167],
+        {
+            "the": 0.0503, "of": 0.0262, "and": 0.0212, "to": 0.0155, "a": 0.0127, "in": 0.0108, "is": 0.0096,
+            "that": 0.0085, "it": 0.0072, "for": 0.0071, "was": 0.0062, "on": 0.006, "with": 0.0054, "as": 0.0048,
+            "be": 0.0045, "by": 0.0043, "are": 0.0042, "this": 0.0041, "at": 0.0038, "from": 0.0033, "or": 0.0022,
+        },
+    ),
+    "es": (
+        [0.0135, 0.0008, 0.023, 0.0, 0.8007, 0.162],
+        {
+            "de": 0.0508, "la": 0.0264, "que": 0.0202, "el": 0.0151, "en": 0.0132, "y": 0.0105, "los": 0.0098,
+            "se": 0.0084, "las": 0.0073, "del": 0.007, "por": 0.0063, "un": 0.0062, "con": 0.0052, "no": 0.0051,
+            "una": 0.0046, "para": 0.0044, "su": 0.0043, "al": 0.0041,
+        },
+    ),
+    "fr": (
+        [0.014, 0.0008, 0.0238, 0.0, 0.7944, 0.167],
+        {
+            "de": 0.0508, "la": 0.0273, "le": 0.02, "et": 0.0155, "les": 0.0129, "des": 0.0111, "en": 0.0098,
+            "un": 0.0088, "du": 0.0071, "une": 0.0066, "que": 0.006, "pour": 0.0059, "est": 0.0058, "dans": 0.0047,
+            "qui": 0.0046, "par": 0.004, "au": 0.004, "sur": 0.004,
+        },
+    ),
+}
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -41,6 +78,9 @@ class QualityLimits:
     #: Words from which the common words count.
     min_common_words: int = 60
     max_word_distance: float = 0.315
+    #: Words and different texts from which a language has histograms of its own.
+    min_language_words: int = 5_000
+    min_language_texts: int = 16
     common_words: dict[str, list[str]] = field(default_factory=lambda: COMMON_WORDS)
 
 
@@ -97,14 +137,26 @@ def _shares(counts: list[int]) -> list[float]:
 def language_references(documents: DataFrame, limits: QualityLimits) -> list[tuple[list[float], list[float]]]:
     """Character-class and common-word shares of each language, over all documents.
 
-    Documents without a language are one group. One row per language reaches the driver.
+    Left out are documents without a language, and languages with so few words or different
+    texts that one odd text could shape them. ``PROSE`` stands in for its languages where the
+    documents give none. One row per language reaches the driver.
     """
-    n_classes, n_words = len(_RARE_CLASSES) + 3, len(_vocabulary(limits)) + 1
+    vocabulary = _vocabulary(limits)
+    n_classes, n_words = len(_RARE_CLASSES) + 3, len(vocabulary) + 1
     places = [("class_counts", k) for k in range(n_classes)] + [("word_counts", k) for k in range(n_words)]
     sums = [F.expr(f"sum({counts}[{k}])") for counts, k in places]
-    found = with_histograms(documents.select("lang", "text"), limits).groupBy("lang").agg(*sums).collect()
-    rows = sorted([int(n) for n in row[1:]] for row in found)
-    return [(_shares(r[:n_classes]), _shares(r[n_classes:])) for r in rows if sum(r[:n_classes])]
+    # Different texts seldom share one of 64 marks while they are few; copies always do.
+    texts = F.expr("bit_count(bit_or(shiftleft(1L, cast(pmod(xxhash64(text), 64) as int))))")
+    labelled = documents.where("lang is not null").select("lang", "text")
+    references = {}
+    for lang, (classes, shares) in PROSE.items():
+        words = [shares.get(w, 0.0) for w in vocabulary]
+        references[lang] = classes, [*words, 1 - sum(words)]
+    for lang, n_texts, *counts in with_histograms(labelled, limits).groupBy("lang").agg(texts, *sums).collect():
+        classes, words = [int(n) for n in counts[:n_classes]], [int(n) for n in counts[n_classes:]]
+        if n_texts >= limits.min_language_texts and sum(words) >= limits.min_language_words:
+            references[lang] = _shares(classes), _shares(words)
+    return [references[lang] for lang in sorted(references)]
 
 
 def jensen_shannon(shares: Column | str, reference: list[float]) -> Column:
@@ -159,9 +211,7 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
         "class_distance", "word_distance", "base_failed", "kept",
     ]
     references = language_references(documents, limits)
-    nearest = lambda counts, side: (
-        reduce(F.least, [jensen_shannon(counts, r[side]) for r in references]) if references else F.lit(0.0)
-    )
+    nearest = lambda counts, side: reduce(F.least, [jensen_shannon(counts, r[side]) for r in references])
     odd = (F.col("word_chars") >= limits.min_chars) & (F.col("class_distance") > limits.max_class_distance) | (
         F.col("n_words") >= limits.min_common_words
     ) & (F.col("word_distance") > limits.max_word_distance)

@@ -262,3 +262,17 @@ def test_noise_is_far_from_every_language(spark, data_dir):
         for r in judged.where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
     }
     assert rates[1] > 0.98 and rates[0] < 0.5
+
+
+def test_noise_without_a_usual_language_is_no_measure_of_itself(spark):
+    draw = random.Random(5)
+    common = quality_rules.COMMON_WORDS["en"]
+    prose = lambda: " ".join(draw.choice(common) if draw.random() < 0.25 else draw.choice(["river", "stone", "walked", "morning"]) + "abcdefgh"[draw.randrange(8)] for _ in range(300))
+    # Made-up shouted noise.
+    noise = lambda: " ".join("".join(draw.choices("QXZ#%|0123456789", k=6)) for _ in range(400))
+    good = [(k, prose(), "en") for k in range(30)] + [(40, prose(), None), (41, prose(), "xx")]
+    copied = noise()
+    bad = [(100 + k, noise(), None) for k in range(30)] + [(200, noise(), "yy")] + [(300 + k, copied, "zz") for k in range(30)]
+    for rows in (good + bad, bad):
+        judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+        assert {r["doc_id"] for r in judged if r["kept"]} == {r[0] for r in rows if r[0] < 100}
