@@ -2,7 +2,8 @@
 
 In the manner of SPANN (Chen et al., 2021): k-means centroids name posting lists, a vector
 near the border of two lists stands in both, and a query reads only the lists whose
-centroids are within a ratio of the nearest one's distance. Centroids are searched over a
+centroids are within a ratio of the nearest one's distance, and where these hold too few
+vectors the next nearest lists as well. Centroids are searched over a
 neighbour graph held in memory. Lists are packed into bins of at most ``BIN_ROWS`` vectors;
 a list with more, such as one of many copies, is spread over several bins. A task holds one
 bin and lets its queries stream past, so neither side has to fit in memory.
@@ -44,6 +45,8 @@ class ListLimits:
     replica_ratio: float = 1.15
     #: How much farther than the nearest centroid a list may be and still be read.
     search_ratio: float = 1.18
+    #: How many times the wanted neighbours the lists that a query reads hold at least.
+    least_choice: int = 4
 
 
 def usable(vector: Column) -> Column:
@@ -96,6 +99,18 @@ class CentroidGraph:
             opening = np.nonzero((found <= limit()) & ~opened)
         return np.where(found <= limit(), found, np.inf)
 
+    def holding(self, points: np.ndarray, ratio: float, sizes: np.ndarray, least: int) -> np.ndarray:
+        """Whether each point reads each list: those ``within`` the ratio, and the next nearest
+        until they hold ``least`` vectors or no list is left."""
+        read = np.isfinite(self.within(points, ratio))
+        short = np.flatnonzero(read @ sizes < least)
+        if short.size:
+            order = np.argsort(_distances(points[short], self.centres), axis=1)
+            held = np.cumsum(sizes[order], axis=1) - sizes[order]  # by the nearer lists alone
+            row, place = np.nonzero(held < least)
+            read[short[row], order[row, place]] = True
+        return read
+
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
@@ -178,33 +193,37 @@ def nearest_neighbours(
     sample = _levelled(np.array([r["vector"] for r in drawn], np.float64), longest)
     graph = CentroidGraph(sample, min(limits.max_lists, max(1, math.isqrt(total))))
 
-    @F.arrow_udf("struct<home: array<int>, read: array<int>>")
-    def lists_of(vectors: pa.Array, asks: pa.Array) -> pa.Array:
-        matrix, asking = _matrix(vectors), asks.to_numpy(zero_copy_only=False)
-        home, read = [], []
+    @F.arrow_udf("array<int>")
+    def lists_of(vectors: pa.Array) -> pa.Array:
+        matrix, home = _matrix(vectors), []
         for start in range(0, len(matrix), QUERY_BATCH):
-            own = matrix[start : start + QUERY_BATCH]
-            near = graph.within(_levelled(own, longest), limits.replica_ratio)
+            near = graph.within(_levelled(matrix[start : start + QUERY_BATCH], longest), limits.replica_ratio)
             closest = np.argsort(near, axis=1)[:, : limits.replicas]
             home += [c[np.isfinite(n[c])].astype(np.int32) for c, n in zip(closest, near)]
-            asked = np.flatnonzero(asking[start : start + QUERY_BATCH])
-            levels = np.hstack([own * (longest / np.linalg.norm(own, axis=1, keepdims=True)), np.zeros((len(own), 1))])
-            reach = iter(np.isfinite(graph.within(levels[asked], limits.search_ratio)) if asked.size else [])
-            asked = set(asked.tolist())
-            read += [np.flatnonzero(next(reach)).astype(np.int32) if k in asked else None for k in range(len(own))]
-        kind = pa.list_(pa.int32())
-        return pa.StructArray.from_arrays([pa.array(home, kind), pa.array(read, kind)], ["home", "read"])
-
-    listed = rows.withColumn("lists", lists_of("vector", "asks")).checkpoint()
-    sizes = listed.select(F.explode("lists.home").alias("list")).groupBy("list").count().collect()
-    bins = _pack({r["list"]: r["count"] for r in sizes})
+        return pa.array(home, pa.list_(pa.int32()))
+
+    listed = rows.withColumn("home", lists_of("vector")).checkpoint()
+    in_list = listed.select("vec_id", F.explode("home").alias("list")).groupBy("list")
+    counted = in_list.agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")).collect()
+    bins, sizes = _pack({r["list"]: r["rows"] for r in counted}), np.zeros(len(graph.centres), np.int64)
+    sizes[[r["list"] for r in counted]] = [r["ids"] for r in counted]
+    # The query itself is no neighbour, and a vector may be counted in each of its lists.
+    least = limits.replicas * (limits.least_choice * count + 1)
 
     placement = "array<struct<bin: int, asks: boolean, lists: array<int>>>"
 
     @F.arrow_udf(placement)
-    def place(ids: pa.Array, homes: pa.Array, reads: pa.Array) -> pa.Array:
+    def place(ids: pa.Array, homes: pa.Array, queries: pa.Array) -> pa.Array:
+        """Bins of each vector, and those that it reads where it is a query."""
+        reads, asked = [None] * len(ids), np.flatnonzero(queries.is_valid().to_numpy(zero_copy_only=False))
+        for start in range(0, len(asked), QUERY_BATCH):
+            at = asked[start : start + QUERY_BATCH]
+            own = _matrix(queries.take(pa.array(at)))
+            level = np.hstack([own * (longest / np.linalg.norm(own, axis=1, keepdims=True)), np.zeros((len(own), 1))])
+            for k, read in zip(at, graph.holding(level, limits.search_ratio, sizes, least)):
+                reads[k] = np.flatnonzero(read).tolist()
         placed = []
-        for vec_id, home, read in zip(ids.to_pylist(), homes.to_pylist(), reads.to_pylist()):
+        for vec_id, home, read in zip(ids.to_pylist(), homes.to_pylist(), reads):
             found: dict[tuple[int, bool], list[int]] = {}
             for name in home:
                 found.setdefault((bins[name][vec_id % len(bins[name])], False), []).append(name)
@@ -233,7 +252,8 @@ def nearest_neighbours(
             if waiting:
                 yield _search_bin(held, waiting, count)
 
-    dealt = listed.select("vec_id", "vector", F.explode(place("vec_id", "lists.home", "lists.read")).alias("to"))
+    query = F.when(F.col("asks"), F.col("vector"))
+    dealt = listed.select("vec_id", "vector", F.explode(place("vec_id", "home", query)).alias("to"))
     found = (
         dealt.select("to.bin", "to.asks", "to.lists", "vec_id", "vector")
         .repartition("bin")

@@ -230,6 +230,25 @@ def test_neighbours_recall_ties_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(frame.where("vec_id >= 5000"), F.lit(True)).count() == 0
 
 
+def test_every_query_gets_its_neighbours(spark):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(25, 16))
+    clustered = centres[np.minimum(24, draw.geometric(0.12, 500) - 1)] + 0.02 * draw.normal(size=(500, 16))
+    for vectors in (draw.normal(size=(15, 16)), clustered):
+        total, hits = len(vectors), 0
+        rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = defaultdict(set)
+        for r in neighbours.nearest_neighbours(frame, F.col("vec_id") % 5 == 0, 20).collect():
+            found[r["query_id"]].add(r["vec_id"])
+        for query in range(0, total, 5):
+            scores = vectors @ vectors[query]
+            scores[query] = -np.inf
+            assert len(found[query]) == min(20, total - 1)
+            hits += len(set(np.argsort(-scores)[: min(20, total - 1)].tolist()) & found[query])
+        assert hits / sum(map(len, found.values())) > 0.95
+
+
 def brute_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     places = defaultdict(list)
