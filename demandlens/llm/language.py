@@ -90,6 +90,33 @@ def _with_bias(rows: np.ndarray) -> np.ndarray:
     return np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
 
 
+def _usual_shares(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    means = np.array([(rows[labels == x].astype(np.float64) ** 2).mean(axis=0) for x in np.unique(labels)])
+    return np.log(0.99 * means + 0.01 / BINS)
+
+
+def _fit_to(usual: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Mean log-likelihood of each text's n-grams in the language that suits it best.
+
+    It hardly depends on the length of a text, and not on how many languages there are.
+    """
+    return (rows.astype(np.float64) ** 2 @ usual.T).max(axis=1)
+
+
+def _fit_usual(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Usual n-gram shares, and the least fit that a text in a learned language has.
+
+    Each half of the rows is measured by the other. The limit lies as far below the worst of
+    them as that lies below the median.
+    """
+    half, fits = np.arange(len(labels)) % 2, []
+    for side in (0, 1):
+        held_out = (half != side) & np.isin(labels, labels[half == side])
+        if held_out.any():
+            fits.extend(_fit_to(_usual_shares(rows[half == side], labels[half == side]), rows[held_out]))
+    return _usual_shares(rows, labels), 2 * min(fits) - float(np.median(fits)) if fits else -np.inf
+
+
 @dataclass
 class LanguageModel:
     """Fitted families and pairwise machines; small enough to travel with the tasks."""
@@ -97,6 +124,9 @@ class LanguageModel:
     families: dict[str, list[str]]
     family_weights: np.ndarray | None
     pairs: dict[tuple[str, str], np.ndarray] = field(default_factory=dict)
+    #: Logarithms of the usual n-gram shares of each language, and the least fit to them.
+    usual: np.ndarray | None = None
+    least_fit: float = -np.inf
 
     @classmethod
     def fit(cls, rows: np.ndarray, languages: list[str]) -> LanguageModel:
@@ -106,10 +136,11 @@ class LanguageModel:
             families.setdefault(family_of(language), []).append(language)
         if not families:
             return cls({}, None)
-        rows, labels = _with_bias(rows).astype(np.float64), np.array(languages)
+        labels, usual, least_fit = np.array(languages), *_fit_usual(rows, np.array(languages))
+        rows = _with_bias(rows).astype(np.float64)
         names = list(families)
         classes = np.array([names.index(family_of(x)) for x in languages])
-        model = cls(families, fit_softmax(rows, classes, len(names)))
+        model = cls(families, fit_softmax(rows, classes, len(names)), usual=usual, least_fit=least_fit)
         for members in families.values():
             for a, b in combinations(members, 2):
                 own = (labels == a) | (labels == b)
@@ -190,6 +221,23 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return identify(text)
 
 
+def in_learned_language(text: Column, model: LanguageModel) -> Column:
+    """Whether a text has letters and is in one of the languages that the model has learned."""
+
+    @F.arrow_udf("boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        known = np.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], bool)
+        if not model.families:
+            return pa.array(np.zeros(len(texts), bool))
+        for start in range(0, len(texts), 512):
+            own = start + np.flatnonzero(known[start : start + 512])
+            if own.size:
+                known[own] = _fit_to(model.usual, _features([texts[int(i)] for i in own])) >= model.least_fit
+        return pa.array(known)
+
+    return judge(text)
+
+
 def identify_languages(documents: DataFrame, labelled: DataFrame, rows_per_language: int = 400) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every document, learned from ``labelled``.
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from demandlens.llm import jobs, language, mixing, neighbours, quality_model, quality_rules, simhash, token_counts
 from demandlens.llm import token_store, url_filter, word_bpe
 from demandlens.llm.byte_bpe import load_piece_encoder
@@ -295,3 +296,17 @@ def test_noise_without_a_usual_language_is_no_measure_of_itself(spark):
     for rows in (good + bad, bad):
         judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
         assert {r["doc_id"] for r in judged if r["kept"]} == {r[0] for r in rows if r[0] < 100}
+
+
+def test_texts_in_other_languages_go(spark, data_dir):
+    foreign = [
+        "Il treno per la città parte ogni mattina alle sette e arriva prima di mezzogiorno, ma quando piove molti viaggiatori preferiscono restare a casa.",
+        "De trein naar de stad vertrekt elke ochtend om zeven uur en komt voor de middag aan, maar wanneer het regent blijven veel reizigers liever thuis.",
+        "Pociąg do miasta odjeżdża codziennie rano o siódmej i przyjeżdża przed południem, ale kiedy pada deszcz, wielu podróżnych woli zostać w domu.",
+        "Поезд в город отправляется каждое утро в семь часов и прибывает до полудня, но когда идёт дождь, многие пассажиры предпочитают остаться дома.",
+    ]
+    own = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang").where("size(split(text, ' ')) >= 20")
+    added = spark.createDataFrame([(-1 - k, text, None) for k, text in enumerate(foreign)], own.schema)
+    for learned in (own, own.where("lang = 'en'")):
+        kept = corpus_pipeline.keep_known_languages(spark, learned.union(added), "")
+        assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in learned.collect())
