@@ -222,14 +222,15 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def in_learned_language(text: Column, model: LanguageModel) -> Column:
-    """Whether a text has letters and is in one of the languages that the model has learned."""
+    """Whether a text has letters and is in one of the languages that the model has learned.
+
+    For a model that has learned none, letters are enough.
+    """
 
     @F.arrow_udf("boolean")
     def judge(texts: pa.Array) -> pa.Array:
         known = np.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], bool)
-        if not model.families:
-            return pa.array(np.zeros(len(texts), bool))
-        for start in range(0, len(texts), 512):
+        for start in range(0, len(texts) if model.families else 0, 512):
             own = start + np.flatnonzero(known[start : start + 512])
             if own.size:
                 known[own] = _fit_to(model.usual, _features([texts[int(i)] for i in own])) >= model.least_fit

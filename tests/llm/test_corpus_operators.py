@@ -310,3 +310,9 @@ def test_texts_in_other_languages_go(spark, data_dir):
     for learned in (own, own.where("lang = 'en'")):
         kept = corpus_pipeline.keep_known_languages(spark, learned.union(added), "")
         assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in learned.collect())
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "The river runs past the old mill.", None), (2, "Été", None), (3, "12 + 30 = 42", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
