@@ -135,7 +135,10 @@ def _pack(sizes: dict[int, int]) -> dict[int, list[int]]:
 
 
 def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``count`` largest of each row; of equal ones the first."""
+    """Row and column of the ``count`` largest of each row; of equal ones the first.
+
+    No score is above 1, so the rounding suits vectors of any length.
+    """
     scores = np.round(scores, 12)  # copies of a vector may differ in the last bit
     if scores.shape[1] <= count:
         return np.nonzero(np.isfinite(scores))
@@ -144,9 +147,10 @@ def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero((above | equal & (np.cumsum(equal, axis=1) <= count - above.sum(axis=1, keepdims=True))) & np.isfinite(scores))
 
 
-def _search_bin(held: dict, queries: list[dict], count: int) -> pa.RecordBatch:
+def _search_bin(held: dict, queries: list[dict], count: int, longest: float) -> pa.RecordBatch:
     """The nearest vectors of one bin for each query, from the lists that it reads."""
     own, matrix = np.array([q["vec_id"] for q in queries]), np.array([q["vector"] for q in queries], np.float64)
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     wanted: dict[int, list[int]] = {}
     for k, query in enumerate(queries):
         for name in query["lists"]:
@@ -155,7 +159,7 @@ def _search_bin(held: dict, queries: list[dict], count: int) -> pa.RecordBatch:
     for name, rows in wanted.items():
         at = held["lists"].get(name)
         if at is not None:
-            scores = matrix[rows] @ held["matrix"][at].T
+            scores = matrix[rows] @ held["matrix"][at].T / lengths[rows] / longest
             scores[own[rows][:, None] == held["ids"][at]] = -np.inf
             row, column = _best(scores, count)
             pairs.append(np.stack([np.array(rows)[row], at[column]]))
@@ -247,10 +251,10 @@ def nearest_neighbours(
                     _settle(held)
                 waiting.append(row)
                 if len(waiting) == QUERY_BATCH:
-                    yield _search_bin(held, waiting, count)
+                    yield _search_bin(held, waiting, count, longest)
                     waiting = []
             if waiting:
-                yield _search_bin(held, waiting, count)
+                yield _search_bin(held, waiting, count, longest)
 
     query = F.when(F.col("asks"), F.col("vector"))
     dealt = listed.select("vec_id", "vector", F.explode(place("vec_id", "home", query)).alias("to"))

@@ -250,6 +250,23 @@ def test_every_query_gets_its_neighbours(spark):
         assert hits / sum(map(len, found.values())) > 0.95
 
 
+@pytest.mark.parametrize("length", [1e-7, 1.0, 1e6])
+def test_neighbours_do_not_depend_on_vector_length(length):
+    vectors = np.random.default_rng(6).normal(size=(80, 16))
+    vectors[30:60] = vectors[30]
+    vectors *= length / np.linalg.norm(vectors, axis=1).max()
+    held = {"rows": [{"vec_id": k, "vector": v, "lists": [0]} for k, v in enumerate(vectors)]}
+    neighbours._settle(held)
+    queries = [{"vec_id": k, "vector": vectors[k], "lists": [0]} for k in (0, 30)]
+    found = neighbours._search_bin(held, queries, 5, length).to_pylist()
+    nearest = sorted(range(1, 80), key=lambda k: (-round(float(vectors[k] @ vectors[0]) / length**2, 12), k))[:5]
+    assert {r["vec_id"] for r in found if r["query_id"] == 0} == set(nearest)
+    copies = neighbours._search_bin(held, queries[1:], 20, length).to_pylist()
+    scores = vectors @ vectors[30]
+    longer = {k for k in range(80) if scores[k] > scores[30] * (1 + 1e-9)}
+    assert {r["vec_id"] for r in copies} == longer | set(range(31, 51 - len(longer)))
+
+
 def brute_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     places = defaultdict(list)
