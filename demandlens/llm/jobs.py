@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.llm import (
+    inner_products,
     language,
     mixing,
     neighbours,
@@ -109,6 +110,12 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, count=20)
 
 
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest inner products of every hundredth embedding, found exactly."""
+    embeddings = spark.read.parquet(table_path(folder, "embeddings"))
+    return inner_products.largest_products(embeddings, F.col("vec_id") % 100 == 0, count=10)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Length, repetition and distance rules for every document."""
     judged = quality_rules.judge_quality(_documents(spark, folder))
