@@ -3,17 +3,15 @@
 Network: dense 256, ReLU, batch norm, dense 256, ReLU, dropout 0.3, dense 64, ReLU,
 dense 1; mean squared error; Adam (rate 0.001); batches of 64.
 
-MLlib has no such regressor, so each epoch is one Spark job of iterative parameter
-averaging (local SGD): every partition of the cached, hash-partitioned training rows
-starts from the broadcast parameters and Adam state, runs shuffled mini-batch Adam over
-its own rows in NumPy inside ``mapInPandas`` (Arrow batches, no per-row Python), and
-emits its parameters weighted by its row count. The weighted sum is reduced on the
-cluster with ``Summarizer.sum`` over fixed-size chunks, so only one averaged parameter
-vector reaches the Spark driver, however many partitions there are. With one partition
-this is plain sequential mini-batch training.
-
-Evaluation runs the same way in evaluation mode (stored batch-norm statistics, no
-dropout) and returns per-batch losses and error sums, aggregated by Spark.
+MLlib has no such regressor. Guests are dealt to batches of about 64 by a hash of their id, and
+the batches of an epoch to ``UPDATES`` updates. An update is one Spark job: tasks stream over
+their rows, one batch at a time, and add up its gradients and batch-norm statistics; the sums of
+all tasks are reduced on the cluster over fixed-size chunks, and one Adam step follows. There is
+one network, a task holds one Arrow batch whatever the table's size, and the result does not
+depend on how rows lie in partitions. An epoch of a table with at most ``UPDATES`` batches is plain
+mini-batch training; a larger table makes the updates larger, not more.
+
+Evaluation streams in the same way in evaluation mode (stored batch-norm statistics, no dropout).
 
 The label is standardised internally (train mean and std) so that Adam's fixed step
 size suits any currency scale; predictions and reported losses are in label units.
@@ -28,7 +26,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -40,6 +39,10 @@ BN_EPS = 1e-5
 BN_MOMENTUM = 0.1
 ADAM = (0.9, 0.999, 1e-8)
 CHUNK = 8192
+#: Rows of a batch, and updates of an epoch.
+BATCH, UPDATES = 64, 4
+#: Batches that lie in one partition; more tasks would cost more than they save.
+PARTITION_BATCHES = 512
 
 # Tasks receive this module's functions by value, so executors need no install of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -150,42 +153,17 @@ def train_step(p: dict, bn: dict, x: np.ndarray, y: np.ndarray, rng: np.random.G
     return loss, g
 
 
-def batches(n: int, size: int, order: np.ndarray) -> list[np.ndarray]:
-    """Consecutive batches of ``order``; a final single-row batch joins the previous one
-    (batch norm needs two rows)."""
-    idx = [order[i:i + size] for i in range(0, n, size)]
-    if len(idx) > 1 and len(idx[-1]) == 1:
-        idx[-2] = np.concatenate([idx[-2], idx[-1]])
-        idx.pop()
-    return idx
-
-
-def run_epoch(layout: Layout, state: np.ndarray, step: int, x: np.ndarray, y: np.ndarray,
-              seed: int, lr: float = 1e-3, batch: int = 64) -> tuple[np.ndarray, int, list[float]]:
-    """Shuffled mini-batch Adam over one shard; returns (state, steps taken, batch MSEs)."""
-    vec = state.copy()
-    p, bn, m, v = layout.unpack(vec)
-    rng = np.random.default_rng(seed)
-    order = rng.permutation(len(y))
+def adam_step(layout: Layout, state: np.ndarray, sums: np.ndarray, step: int, rate: float = 1e-3) -> np.ndarray:
+    """``state`` after one update with a mean gradient, followed in ``sums`` by the new
+    batch-norm statistics. ``step`` counts updates from 1."""
+    vec, n = state.copy(), layout.n_params
+    _, _, m, v = layout.unpack(vec)
     b1, b2, eps = ADAM
-    losses = []
-    t = step
-    for idx in batches(len(y), batch, order):
-        loss, g = train_step(p, bn, x[idx], y[idx], rng)
-        losses.append(loss)
-        t += 1
-        flat = np.concatenate([g[name].ravel() for name, _ in layout.shapes])
-        m[...] = b1 * m + (1 - b1) * flat
-        v[...] = b2 * v + (1 - b2) * flat * flat
-        mhat = m / (1 - b1 ** t)
-        vhat = v / (1 - b2 ** t)
-        upd = lr * mhat / (np.sqrt(vhat) + eps)
-        off = 0
-        for name, shape in layout.shapes:
-            n = int(np.prod(shape))
-            p[name] -= upd[off:off + n].reshape(shape)
-            off += n
-    return vec, t - step, losses
+    m[...] = b1 * m + (1 - b1) * sums[:n]
+    v[...] = b2 * v + (1 - b2) * sums[:n] ** 2
+    vec[:n] -= rate * (m / (1 - b1 ** step)) / (np.sqrt(v / (1 - b2 ** step)) + eps)
+    vec[n:n + layout.n_bn] = sums[n:]
+    return vec
 
 
 # --------------------------------------------------------------------------- Spark jobs
@@ -205,88 +183,102 @@ class Model:
         return Layout(len(self.features))
 
 
-def _matrix(pdf: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
-    return pdf[list(features)].to_numpy(dtype=np.float64)
-
-
-def epoch_job(train: DataFrame, model: Model, step: int, epoch: int, seed: int = 42) -> tuple[np.ndarray, int, float, int]:
-    """One epoch of parameter averaging; returns (new state, steps, mean batch loss in
-    label units, number of batches)."""
-    spark = train.sparkSession
-    layout = model.layout
-    shared = spark.sparkContext.broadcast(model.state)
-    features, mu, sd = list(model.features), model.label_mean, model.label_std
+def dealt_rows(rows: DataFrame, features: Sequence[str], key: str = "guest_id", label: str = "label") -> tuple[DataFrame, int]:
+    """Rows in batches and turns, cached, with the number of turns (updates of an epoch).
 
-    def shard(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pdf = pd.concat(list(it), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("guest_id", kind="stable")
-        x = _matrix(pdf, features)
-        y = (pdf["label"].to_numpy(dtype=np.float64) - mu) / sd
-        part = TaskContext.get().partitionId()
-        vec, steps, losses = run_epoch(layout, shared.value, step, x, y, seed=(seed * 1_000_003 + epoch * 10_007 + part) & 0x7FFFFFFF)
-        n = len(y)
-        weighted = vec * n
-        chunks = [weighted[i:i + CHUNK].tolist() for i in range(0, layout.size, CHUNK)]
-        yield pd.DataFrame(
-            {
-                "chunk": list(range(len(chunks))),
-                "values": chunks,
-                "n": [n] * len(chunks),
-                "steps": [steps * n] * len(chunks),
-                "loss_sum": [float(np.sum(losses)) * sd * sd] * len(chunks),
-                "n_batches": [len(losses)] * len(chunks),
-            }
-        )
-
-    schema = "chunk int, values array<double>, n long, steps long, loss_sum double, n_batches long"
-    out = train.mapInPandas(shard, schema)
+    Columns: ``turn``, ``batch``, ``y`` and ``x`` (the features).
+    """
+    batches = max(1, round(rows.count() / BATCH))
+    turns = min(UPDATES, batches)
+    batch = F.pmod(F.xxhash64(key, F.lit("batch")), F.lit(batches))
+    dealt = rows.select(
+        (batch % turns).cast("int").alias("turn"), batch.alias("batch"), F.col(key).alias("key"),
+        F.col(label).cast("double").alias("y"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+    )
+    laid = dealt.repartition(-(-batches // PARTITION_BATCHES), "batch").sortWithinPartitions("turn", "batch", "key").drop("key")
+    return laid.persist(StorageLevel.MEMORY_AND_DISK), turns
+
+
+def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number, features and labels of each batch of a sorted stream of rows."""
+    rest = None
+    for part in batches:
+        if not part.num_rows:
+            continue
+        x = np.asarray(part["x"].flatten()).reshape(part.num_rows, -1)
+        met = [np.asarray(part["batch"]), x, np.asarray(part["y"])]
+        if rest:
+            met = [np.concatenate(pair) for pair in zip(rest, met)]
+        cuts = [0, *(np.flatnonzero(np.diff(met[0])) + 1)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield int(met[0][start]), met[1][start:end], met[2][start:end]
+        rest = [values[cuts[-1]:] for values in met]
+    if rest:
+        yield int(rest[0][0]), rest[1], rest[2]
+
+
+def update_job(rows: DataFrame, model: Model, step: int, epoch: int, seed: int = 42) -> tuple[np.ndarray, float, int]:
+    """One update from all ``rows``; returns the new state, the sum of the batches' mean squared
+    errors in label units, and the number of batches."""
+    layout, mu, sd = model.layout, model.label_mean, model.label_std
+    shared = rows.sparkSession.sparkContext.broadcast(model.state)
+
+    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        p, stored, _, _ = layout.unpack(shared.value)
+        total, count, errors, met = np.zeros(layout.n_params + layout.n_bn), 0, 0.0, 0
+        for number, x, y in _by_batch(batches):
+            bn = {name: values.copy() for name, values in stored.items()}
+            loss, g = train_step(p, bn, x, (y - mu) / sd, np.random.default_rng([seed, epoch, number]))
+            parts = [*(g[name].ravel() for name, _ in layout.shapes), bn["mean"], bn["var"]]
+            total += len(y) * np.concatenate(parts)
+            count, errors, met = count + len(y), errors + loss * sd * sd, met + 1
+        if met:
+            chunks = [total[i:i + CHUNK].tolist() for i in range(0, total.size, CHUNK)]
+            columns = [[*range(len(chunks))], chunks, *([value] * len(chunks) for value in (count, errors, met))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["chunk", "sums", "n", "errors", "batches"])
+
+    out = rows.mapInArrow(gradients, "chunk long, sums array<double>, n long, errors double, batches long")
     summed = out.groupBy("chunk").agg(
-        vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"),
-        F.sum("n").alias("n"),
-        F.sum("steps").alias("steps"),
-        F.sum("loss_sum").alias("loss_sum"),
-        F.sum("n_batches").alias("n_batches"),
+        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
+        *[F.sum(c).alias(c) for c in ("n", "errors", "batches")],
     )
-    rows = sorted(summed.collect(), key=lambda r: r["chunk"])
+    found = sorted(summed.collect(), key=lambda r: r["chunk"])
     shared.unpersist()
-    n = rows[0]["n"]
-    state = np.concatenate([np.asarray(r["values"]) for r in rows]) / n
-    steps = int(round(rows[0]["steps"] / n))
-    nb = int(rows[0]["n_batches"])
-    return state, steps, rows[0]["loss_sum"] / max(nb, 1), nb
+    if not found:
+        return model.state, 0.0, 0
+    mean = np.concatenate([r["sums"] for r in found]) / found[0]["n"]
+    return adam_step(layout, model.state, mean, step), found[0]["errors"], found[0]["batches"]
+
+
+def train_epoch(rows: DataFrame, turns: int, model: Model, epoch: int, seed: int = 42) -> tuple[Model, float | None]:
+    """The model after one more epoch (counted from 1) over ``rows`` of :func:`dealt_rows`, and the
+    mean of its batches' squared errors in label units."""
+    errors, batches = 0.0, 0
+    for turn in range(turns):
+        state, more, met = update_job(rows.where(F.col("turn") == turn), model, (epoch - 1) * turns + turn + 1, epoch, seed)
+        model = Model(model.features, model.label_mean, model.label_std, state)
+        errors, batches = errors + more, batches + met
+    return model, errors / batches if batches else None
 
 
-def evaluate_job(data: DataFrame, model: Model, batch: int = 64) -> dict:
+def evaluate_job(rows: DataFrame, model: Model) -> dict:
     """Evaluation-mode loss (unweighted mean of per-batch MSEs, in label units), MAE,
-    RMSE and R-squared over ``data``."""
-    layout = model.layout
-    shared = data.sparkSession.sparkContext.broadcast(model.state)
-    features, mu, sd = list(model.features), model.label_mean, model.label_std
+    RMSE and R-squared over ``rows`` of :func:`dealt_rows`."""
+    layout, mu, sd = model.layout, model.label_mean, model.label_std
+    shared = rows.sparkSession.sparkContext.broadcast(model.state)
 
-    def part(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(it), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("guest_id", kind="stable")
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p, bn, _, _ = layout.unpack(shared.value)
-        pred = forward(p, bn, _matrix(pdf, features)) * sd + mu
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        e = pred - y
-        mses = [float(np.mean(e[i:i + batch] ** 2)) for i in range(0, len(y), batch)]
-        yield pd.DataFrame(
-            {
-                "n": [len(y)], "n_batches": [len(mses)], "batch_mse": [float(np.sum(mses))],
-                "abs_err": [float(np.abs(e).sum())], "sq_err": [float((e * e).sum())],
-                "sum_y": [float(y.sum())], "sum_y2": [float((y * y).sum())],
-            }
-        )
-
-    schema = "n long, n_batches long, batch_mse double, abs_err double, sq_err double, sum_y double, sum_y2 double"
-    r = data.mapInPandas(part, schema).agg(*[F.sum(c).alias(c) for c in schema_cols(schema)]).first()
+        total = np.zeros(7)
+        for _, x, y in _by_batch(batches):
+            y = (y - mu) / sd
+            e = forward(p, bn, x) - y
+            total += [len(y), 1, np.mean(e * e), np.abs(e).sum(), (e * e).sum(), y.sum(), (y * y).sum()]
+        yield pa.RecordBatch.from_arrays([pa.array([value]) for value in total], names)
+
+    names = ["n", "batches", "batch_mse", "abs_err", "sq_err", "sum_y", "sum_y2"]
+    found = rows.mapInArrow(errors, ", ".join(f"{name} double" for name in names)).agg(*[F.sum(c).alias(c) for c in names])
+    r = found.first()
     shared.unpersist()
     n = r["n"] or 0
     if n == 0:
@@ -294,17 +286,13 @@ def evaluate_job(data: DataFrame, model: Model, batch: int = 64) -> dict:
     sst = r["sum_y2"] - r["sum_y"] ** 2 / n
     r2 = (1.0 if r["sq_err"] == 0 else 0.0) if sst <= 0 else 1.0 - r["sq_err"] / sst
     return {
-        "loss": r["batch_mse"] / r["n_batches"],
-        "mae": r["abs_err"] / n,
-        "rmse": math.sqrt(r["sq_err"] / n),
+        "loss": r["batch_mse"] / r["batches"] * sd * sd,
+        "mae": r["abs_err"] / n * sd,
+        "rmse": math.sqrt(r["sq_err"] / n) * sd,
         "r2": r2,
     }
 
 
-def schema_cols(schema: str) -> list[str]:
-    return [c.strip().split(" ")[0] for c in schema.split(",")]
-
-
 def predict(data: DataFrame, model: Model, keep: Sequence[str], name: str = "prediction") -> DataFrame:
     """Score rows in evaluation mode; a missing feature counts as the
     training mean, which is 0 on standardised features."""

@@ -4,9 +4,9 @@ an interrupted run from its last saved epoch.
 
 A run folder (below the shared checkpoint folder) holds:
 
-* ``state/epoch=<k>/`` - the full training state after epoch ``k`` (parameters, Adam
-  moments, batch-norm statistics) and the history so far; written every epoch, never
-  overwritten, so a restart resumes from the last complete epoch;
+* ``epochs/`` - the full training state after each epoch (parameters, Adam moments,
+  batch-norm statistics) and the history so far, one write per epoch; a restart resumes from
+  the last one;
 * ``weights/`` and ``scaling/`` - the best epoch's state and the fitted feature and
   label scaling, used for scoring;
 * ``history/`` - one row per epoch with losses, test metrics and the best-epoch flag.
@@ -18,7 +18,6 @@ import json
 import time
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +26,11 @@ from demandlens.operators import neural as N
 from demandlens.operators.encoding import fit_standardizer, hash_split, scaling_of, standardize
 from demandlens.plans.customers import AS_OF, value_features
 from demandlens.sources.files import write_parquet
-from demandlens.sources.storage import content_mark, ensure_checkpoint_dir, fresh_path, keep_table, shared_path
+from demandlens.sources.storage import content_mark, fresh_path, keep_table, shared_path
 from demandlens.sources.tables import Tables
 
-#: Tasks that train side by side and average their weights each epoch, whatever the size.
-TRAINING_SHARDS = 2
+#: Settings of a training run; runs with other settings are other models.
+MAX_EPOCHS, PATIENCE, SEED = 100, 10, 42
 HISTORY_SCHEMA = (
     "epoch int, train_loss double, test_loss double, test_mae double, test_rmse double, "
     "test_r2 double, is_best boolean"
@@ -71,17 +70,33 @@ def load_model(spark: SparkSession, run_dir: str) -> tuple[N.Model, dict]:
     return model, scaling
 
 
-def _last_epoch(spark: SparkSession, run_dir: str) -> int:
-    """Latest epoch whose state was completely written (0 if none)."""
+EPOCH_SCHEMA = "epoch int, chunk int, values array<double>, history string"
+
+
+def _save_epoch(spark: SparkSession, run_dir: str, history: list, state: np.ndarray) -> None:
+    chunks = [state[o:o + N.CHUNK].tolist() for o in range(0, len(state), N.CHUNK)]
+    rows = [(len(history), i, chunk, json.dumps(history)) for i, chunk in enumerate(chunks)]
+    spark.createDataFrame(rows, EPOCH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/epochs")
+
+
+def _load_epoch(spark: SparkSession, run_dir: str, epoch: int) -> np.ndarray:
+    rows = spark.read.schema(EPOCH_SCHEMA).parquet(f"{run_dir}/epochs").where(F.col("epoch") == epoch).collect()
+    return np.concatenate([r["values"] for r in sorted(rows, key=lambda r: r["chunk"])])
+
+
+def _saved_history(spark: SparkSession, run_dir: str) -> list:
+    """History up to the last epoch that was written; empty if there is none."""
     try:
-        return spark.read.parquet(f"{run_dir}/progress").agg(F.max("epoch")).first()[0] or 0
+        epochs = spark.read.schema(EPOCH_SCHEMA).parquet(f"{run_dir}/epochs")
+        return json.loads(epochs.agg(F.max_by("history", "epoch")).first()[0] or "[]")
     except AnalysisException:
-        return 0
+        return []
 
 
 def _finished_runs(guests: DataFrame) -> str:
-    spark = guests.sparkSession
-    return shared_path(spark, "models", "customer_value", content_mark(guests, guests.columns), "finished")
+    settings = f"{AS_OF}_{MAX_EPOCHS}_{PATIENCE}_{SEED}_{N.BATCH}_{N.UPDATES}".replace(" ", "_").replace(":", "")
+    mark = content_mark(guests, guests.columns)
+    return shared_path(guests.sparkSession, "models", "customer_value", settings, mark, "finished")
 
 
 def train_and_save(guests: DataFrame) -> tuple[str, DataFrame]:
@@ -92,7 +107,6 @@ def train_and_save(guests: DataFrame) -> tuple[str, DataFrame]:
     model, test = train_value_model(spark, guests, run_dir)
     tested = N.predict(test, model, ["guest_id", "label"])
     out = keep_table(tested.select("guest_id", F.col("label").alias("actual"), "prediction"), "customer_value_test")
-    test.unpersist()
     done = spark.createDataFrame([(time.time(), run_dir)], "at double, run_dir string")
     done.write.mode("append").parquet(_finished_runs(guests))
     return run_dir, out
@@ -110,71 +124,62 @@ def train_value_model(
     spark: SparkSession,
     guests: DataFrame,
     run_dir: str,
-    max_epochs: int = 100,
-    patience: int = 10,
-    seed: int = 42,
-    resume: bool = False,
+    max_epochs: int | None = None,
+    patience: int = PATIENCE,
+    seed: int = SEED,
     stop_after: int | None = None,
 ) -> tuple[N.Model, DataFrame]:
-    """Train (or resume) the network; returns the best model and the test rows.
+    """Train the network on ``guests``; returns the best model and the scaled test rows.
 
     ``stop_after`` ends the run after that many epochs of this call (an interruption);
-    a later call with ``resume=True`` continues from the last saved epoch.
+    a later call with the same folder continues from the last saved epoch.
     """
-    ensure_checkpoint_dir(spark)
     rows, names = prepared_rows(guests)
-    train_raw = rows.where(F.col("split") == "train")
-    scaling = scaling_of(fit_standardizer(train_raw, names))
+    return train_network(keep_table(rows, "customer_value_rows"), names, run_dir, max_epochs, patience, seed, stop_after)
+
+
+def train_network(
+    rows: DataFrame,
+    names: list[str],
+    run_dir: str,
+    max_epochs: int | None = None,
+    patience: int = PATIENCE,
+    seed: int = SEED,
+    stop_after: int | None = None,
+) -> tuple[N.Model, DataFrame]:
+    """Train on rows with ``guest_id``, ``label``, the features ``names`` and ``split``, for at most
+    ``MAX_EPOCHS`` epochs unless told otherwise; see :func:`train_value_model`."""
+    spark, max_epochs = rows.sparkSession, max_epochs or MAX_EPOCHS
+    scaling = scaling_of(fit_standardizer(rows.where(F.col("split") == "train"), names))
     scaled = standardize(rows, scaling, names, suffix="")
-    cols = ["guest_id", "label", *names]
-    train = scaled.where(F.col("split") == "train").select(*cols).repartition(TRAINING_SHARDS, "guest_id").persist(StorageLevel.MEMORY_AND_DISK)
-    test = scaled.where(F.col("split") == "test").select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    lab = train.agg(F.avg("label"), F.stddev_pop("label")).first()
-    label_mean = float(lab[0])
-    label_std = float(lab[1]) if lab[1] else 1.0
-
-    layout = N.Layout(len(names))
-    start = _last_epoch(spark, run_dir) if resume else 0
-    if start:
-        state = _load_vector(spark, f"{run_dir}/state/epoch={start}/vector")
-        meta = json.loads(spark.read.parquet(f"{run_dir}/state/epoch={start}/meta").first()["meta"])
-        step, history = meta["step"], meta["history"]
-        best_epoch = N.early_stop([h[2] for h in history], patience)[1]
-        best_state = _load_vector(spark, f"{run_dir}/state/epoch={best_epoch}/vector") if best_epoch else None
-    else:
-        state, step, history, best_state = layout.init(seed), 0, [], None
-    model = N.Model(names, label_mean, label_std, state)
-
-    epoch = start
-    ran = 0
-    while epoch < max_epochs:
-        if N.early_stop([h[2] for h in history], patience)[0] is not None:
-            break
-        if stop_after is not None and ran >= stop_after:
-            break
-        epoch += 1
-        ran += 1
-        state, steps, train_loss, _ = N.epoch_job(train, model, step, epoch, seed)
-        step += steps
-        model = N.Model(names, label_mean, label_std, state)
+    test_rows = scaled.where(F.col("split") == "test").select("guest_id", "label", *names)
+    train, turns = N.dealt_rows(scaled.where(F.col("split") == "train"), names)
+    test, _ = N.dealt_rows(test_rows, names)
+    mean, std = train.agg(F.avg("y"), F.stddev_pop("y")).first()
+
+    history = _saved_history(spark, run_dir)
+    state = _load_epoch(spark, run_dir, len(history)) if history else N.Layout(len(names)).init(seed)
+    model = N.Model(names, float(mean or 0.0), float(std or 1.0), state)
+    last = min(max_epochs, len(history) + stop_after) if stop_after is not None else max_epochs
+    stopped = lambda: N.early_stop([h[2] for h in history], patience)[0] is not None
+    while len(history) < last and not stopped():
+        epoch = len(history) + 1
+        model, train_loss = N.train_epoch(train, turns, model, epoch, seed)
         ev = N.evaluate_job(test, model)
-        improved = all(ev["loss"] < h[2] for h in history)
         history.append([epoch, train_loss, ev["loss"], ev["mae"], ev["rmse"], ev["r2"]])
-        if improved:
-            best_state = state
-            _save_vector(spark, state, f"{run_dir}/weights")
-            _save_scaling(spark, model, scaling, f"{run_dir}/scaling")
-        _save_vector(spark, state, f"{run_dir}/state/epoch={epoch}/vector")
-        meta = json.dumps({"step": step, "history": history})
-        write_parquet(spark.createDataFrame([(meta,)], "meta string"), f"{run_dir}/state/epoch={epoch}/meta")
-        spark.createDataFrame([(epoch,)], "epoch int").write.mode("append").parquet(f"{run_dir}/progress")
+        _save_epoch(spark, run_dir, history, model.state)
+    train.unpersist()
+    test.unpersist()
 
     _, best_epoch = N.early_stop([h[2] for h in history], patience)
-    hist_rows = [(int(h[0]), *[None if v is None else float(v) for v in h[1:]], h[0] == best_epoch) for h in history]
-    write_parquet(spark.createDataFrame(hist_rows, HISTORY_SCHEMA), f"{run_dir}/history")
-    best = N.Model(names, label_mean, label_std, best_state if best_state is not None else state)
-    train.unpersist()
-    return best, test
+    if best_epoch:
+        model = N.Model(names, model.label_mean, model.label_std, _load_epoch(spark, run_dir, best_epoch))
+    if len(history) == max_epochs or stopped():
+        _save_vector(spark, model.state, f"{run_dir}/weights")
+        _save_scaling(spark, model, scaling, f"{run_dir}/scaling")
+        table = [(int(h[0]), *[None if v is None else float(v) for v in h[1:]], h[0] == best_epoch) for h in history]
+        write_parquet(spark.createDataFrame(table, HISTORY_SCHEMA), f"{run_dir}/history")
+    return model, test_rows
 
 
 def _guests(spark: SparkSession, root: str) -> DataFrame:
@@ -212,10 +217,7 @@ def run_customer_value_scoring(spark: SparkSession, root: str) -> DataFrame:
 def run_clv_training_resume(spark: SparkSession, root: str, interrupt_after: int = 3) -> DataFrame:
     """Start a fresh run, stop it after ``interrupt_after`` epochs, then resume it from the
     last saved epoch to completion; returns the full epoch history."""
-    first_dir = fresh_path(spark, "models", "customer_value_resumed")
-    guests = _guests(spark, root)
-    _, test = train_value_model(spark, guests, first_dir, stop_after=interrupt_after)
-    test.unpersist()
-    _, test = train_value_model(spark, guests, first_dir, resume=True)
-    test.unpersist()
-    return spark.read.parquet(f"{first_dir}/history").orderBy("epoch")
+    run_dir, guests = fresh_path(spark, "models", "customer_value_resumed"), _guests(spark, root)
+    train_value_model(spark, guests, run_dir, stop_after=interrupt_after)
+    train_value_model(spark, guests, run_dir)
+    return spark.read.parquet(f"{run_dir}/history").orderBy("epoch")
