@@ -8,9 +8,6 @@
   so ``SSE + alpha |w|^2`` is reached with ``regParam = alpha * sigma_y / n``; the
   intercept is not penalised.
 * Forest: ``RandomForestRegressor`` trying every feature at each split.
-* Boosting: ``GBTRegressor`` with squared loss. MLlib fits each later tree to twice the
-  residual (the gradient of the squared error), so a learning rate ``rate`` in the
-  usual "shrink each residual fit" sense is ``stepSize = rate / 2``.
 
 Training tables here are aggregates (one row per outlet-month), cached for the
 iterative fits and spread over a number of partitions that follows their row count.
@@ -23,12 +20,11 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.operators.encoding import fit_standardizer, scaling_of
-from demandlens.sources.storage import ensure_checkpoint_dir
 
 #: Tasks that share a training table, whatever its size.
 TRAINING_SHARDS = 4
@@ -113,36 +109,6 @@ def fit_forest(
         data.unpersist()
 
 
-def fit_boosting(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    rounds: int = 300,
-    depth: int = 5,
-    rate: float = 0.05,
-    seed: int = 42,
-    max_bins: int = 64,
-) -> PipelineModel:
-    """Gradient-boosted regression trees with squared loss (see module notes on rate)."""
-    spark = train.sparkSession
-    ensure_checkpoint_dir(spark)
-    data, _ = training_frame(train, [*features, label])
-    try:
-        pipe = Pipeline(
-            stages=[
-                VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep"),
-                GBTRegressor(
-                    featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth,
-                    stepSize=rate / 2.0, lossType="squared", seed=seed, maxBins=max_bins,
-                    checkpointInterval=10, cacheNodeIds=False, maxMemoryInMB=NODE_BATCH_MB,
-                ),
-            ]
-        )
-        return pipe.fit(data)
-    finally:
-        data.unpersist()
-
-
 def predict(model: PipelineModel, df: DataFrame, name: str = "prediction") -> DataFrame:
     """Score ``df``; a prediction that is NaN (missing feature) becomes NULL. Adds only
     ``name`` to the input columns."""

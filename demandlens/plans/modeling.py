@@ -22,6 +22,7 @@ from demandlens.functions.calendar import days_in_month
 from demandlens.functions.columns import to_whole
 from demandlens.operators import evaluation as E
 from demandlens.operators import models as M
+from demandlens.operators.boosting import BoostedTrees, fit_boosting, read_models
 from demandlens.operators.rollup import monthly_rollup
 from demandlens.plans.demand import FEATURES, LABEL, complete_months, daily_feature_table, next_month_features
 from demandlens.plans.forecasting import ORDER_VALUE, holdout_split
@@ -34,37 +35,54 @@ KEYS = ("outlet_id",)
 MODEL_NAMES = ("forest", "boosting", "ridge")
 
 
-FITS = {
-    "forest": lambda train: M.fit_forest(train, FEATURES, LABEL, trees=300, depth=8, min_leaf=2, seed=42),
-    "boosting": lambda train: M.fit_boosting(train, FEATURES, LABEL, rounds=300, depth=5, rate=0.05, seed=42),
-    "ridge": lambda train: M.fit_ridge(train, FEATURES, LABEL, alpha=10.0),
+#: What each model is fitted with; a saved model of other settings is another model.
+SETTINGS = {
+    "forest": {"trees": 300, "depth": 8, "min_leaf": 2, "seed": 42},
+    "boosting": {"rounds": 300, "depth": 5, "rate": 0.05},
+    "ridge": {"alpha": 10.0},
 }
 
+ForecastModel = PipelineModel | BoostedTrees
 
-def fitted_model(split_monthly: DataFrame, name: str) -> PipelineModel:
-    """The model ``name`` of the training rows, fitted and saved unless a model of the same
-    rows is there already. Every job on the same tables thus speaks of the same model."""
+
+def fit_and_save(train: DataFrame, name: str, path: str) -> None:
+    """Fit the model ``name`` on all rows of ``train`` and write it to ``path``."""
+    if name == "boosting":
+        fit_boosting(train.withColumn("fit", F.lit("all")), "fit", FEATURES, LABEL, **SETTINGS[name]).write.parquet(path)
+    else:
+        fit = {"forest": M.fit_forest, "ridge": M.fit_ridge}[name]
+        fit(train, FEATURES, LABEL, **SETTINGS[name]).write().save(path)
+
+
+def load_fitted(spark: SparkSession, name: str, path: str) -> ForecastModel:
+    return read_models(spark, path, FEATURES)["all"] if name == "boosting" else PipelineModel.load(path)
+
+
+def fitted_model(split_monthly: DataFrame, name: str) -> ForecastModel:
+    """The model ``name`` of the training rows, fitted and saved unless a model of the same rows
+    and settings is there already. Every job on the same tables thus speaks of the same model."""
     spark = split_monthly.sparkSession
     train = split_monthly.where(F.col("split") == "train")
-    mark = content_mark(train, [*FEATURES, LABEL])
-    finished = shared_path(spark, "models", name, mark, "finished")
+    settings = "_".join(f"{key}={value}" for key, value in SETTINGS[name].items())
+    place = ("models", name, settings, content_mark(train, [*FEATURES, LABEL]))
+    finished = shared_path(spark, *place, "finished")
     try:
         path = spark.read.parquet(finished).agg(F.min("path")).first()[0]
     except AnalysisException:
-        path = fresh_path(spark, "models", name, mark)
-        FITS[name](train).write().save(path)
+        path = fresh_path(spark, *place)
+        fit_and_save(train, name, path)
         spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(finished)
-    return PipelineModel.load(path)
+    return load_fitted(spark, name, path)
 
 
-def fitted_models(split_monthly: DataFrame) -> dict[str, PipelineModel]:
-    """All three models by name. Fits run side by side: boosting's many small jobs then do not
-    wait behind the forest. Each is seeded, so the order in which they run does not matter."""
+def fitted_models(split_monthly: DataFrame) -> dict[str, ForecastModel]:
+    """All three models by name, fitted side by side. Each is seeded, so the order in which they
+    run does not matter."""
     with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
         return dict(zip(MODEL_NAMES, pool.map(lambda name: fitted_model(split_monthly, name), MODEL_NAMES)))
 
 
-def member_predictions(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
+def member_predictions(models: dict[str, ForecastModel], rows: DataFrame) -> DataFrame:
     """``rows`` with each model's raw output in a column of its name, NULL in all of them where
     a feature is missing (trees would otherwise still return a number)."""
     complete = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in FEATURES])
@@ -73,7 +91,7 @@ def member_predictions(models: dict[str, PipelineModel], rows: DataFrame) -> Dat
     return rows.withColumns({name: F.when(complete, F.col(name)) for name in models})
 
 
-def model_predictions(models: dict[str, PipelineModel], split_monthly: DataFrame) -> DataFrame:
+def model_predictions(models: dict[str, ForecastModel], split_monthly: DataFrame) -> DataFrame:
     """One row per model, outlet and month: split, actual and the model's raw output."""
     scored = member_predictions(models, split_monthly.withColumn("actual", F.col(LABEL).cast("long")))
     outputs = F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("prediction")) for n in models])
@@ -82,7 +100,7 @@ def model_predictions(models: dict[str, PipelineModel], split_monthly: DataFrame
     )
 
 
-def member_forecasts(models: dict[str, PipelineModel], rows: DataFrame, passed: Sequence[str]) -> DataFrame:
+def member_forecasts(models: dict[str, ForecastModel], rows: DataFrame, passed: Sequence[str]) -> DataFrame:
     """Per row of ``rows`` the models' rounded forecasts and their rounded mean (``ensemble``):
     the columns ``passed``, ``model`` and ``forecast_orders``."""
     outputs = [F.struct(F.lit(n).alias("model"), to_whole(n).alias("forecast_orders")) for n in models]
@@ -101,7 +119,7 @@ def split_monthly_table(t: Tables) -> DataFrame:
 
 
 def next_month_forecast(
-    models: dict[str, PipelineModel],
+    models: dict[str, ForecastModel],
     next_rows: DataFrame,
     predictions: DataFrame,
     order_value: float = ORDER_VALUE,
@@ -144,7 +162,7 @@ def under_scenarios(next_rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     ).drop("position", "set")
 
 
-def scenario_forecast(models: dict[str, PipelineModel], next_rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+def scenario_forecast(models: dict[str, ForecastModel], next_rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Next month's orders and revenue per outlet, scenario and model."""
     rows = under_scenarios(next_rows, scenarios).withColumns(
         {"forecast_month": F.col("date"), "order_value": F.col("avg_order_value")}
@@ -183,6 +201,32 @@ def importance_table(spark: SparkSession, forest: PipelineModel, k: int = 15) ->
     return ranked.select("rank", "feature", "importance", F.bround("importance", 4).alias("importance_4dp"))
 
 
+def backtest(t: Tables, months: int = 6) -> DataFrame:
+    """The next-month forecast replayed for each of the last ``months`` months.
+
+    For a test month, all models are fitted on the model-ready months before it, and each
+    outlet's features come from the roll-up as it stood when the month before ended. Columns:
+    ``outlet_id``, ``date``, ``model`` (members and ensemble), ``actual``, ``forecast_orders`` and
+    ``error`` (actual less forecast).
+    """
+    rollup = kept_rollup(t)
+    monthly = keep_table(complete_months(rollup), "monthly_features")
+    dates = [row["date"] for row in monthly.select("date").distinct().orderBy(F.desc("date")).limit(months).collect()]
+
+    def replayed(date) -> DataFrame:
+        before = monthly.where(F.col("date") < F.lit(date)).withColumn("split", F.lit("train"))
+        actual = monthly.where(F.col("date") == F.lit(date)).select(*KEYS, "date", F.col(LABEL).cast("long").alias("actual"))
+        known = next_month_features(t, rollup.where(F.col("date") < F.lit(date))).where(F.col("date") == F.lit(date))
+        rows = actual.join(known, [*KEYS, "date"], "left")
+        models = {} if before.isEmpty() else fitted_models(before)
+        found = member_forecasts(models, rows, [*KEYS, "date", "actual"])
+        return keep_table(found.withColumn("error", F.col("actual") - F.col("forecast_orders")), "backtest_months")
+
+    with ThreadPoolExecutor(max_workers=len(dates) or 1) as pool:
+        found = [*pool.map(replayed, dates)]
+    return reduce(DataFrame.union, found)
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -209,6 +253,11 @@ def run_demand_forecast_next_month(spark: SparkSession, root: str) -> DataFrame:
     return keep_table(next_month_forecast(models, next_month_features(t, rollup), predictions), "demand_forecast")
 
 
+def run_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The last six months' forecasts as they would have been made before each month."""
+    return backtest(Tables(spark, root))
+
+
 def run_scenario_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's forecast under every planning scenario."""
     t = Tables(spark, root)
@@ -253,7 +302,7 @@ def run_model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Save the ridge pipeline (standardisation included), load it back and score every
     monthly row with both; the two predictions must be identical."""
     split = split_monthly_table(Tables(spark, root))
-    model = FITS["ridge"](split.where(F.col("split") == "train"))
+    model = M.fit_ridge(split.where(F.col("split") == "train"), FEATURES, LABEL, **SETTINGS["ridge"])
     path = fresh_path(spark, "models", "ridge_reload")
     model.write().save(path)
     scored = M.predict(PipelineModel.load(path), M.predict(model, split, "prediction_fitted"), "prediction_reloaded")
