@@ -218,13 +218,18 @@ def backtest(t: Tables, months: int = 6) -> DataFrame:
         actual = monthly.where(F.col("date") == F.lit(date)).select(*KEYS, "date", F.col(LABEL).cast("long").alias("actual"))
         known = next_month_features(t, rollup.where(F.col("date") < F.lit(date))).where(F.col("date") == F.lit(date))
         rows = actual.join(known, [*KEYS, "date"], "left")
-        models = {} if before.isEmpty() else fitted_models(before)
-        found = member_forecasts(models, rows, [*KEYS, "date", "actual"])
+        if before.isEmpty():  # nothing to learn from
+            names = F.explode(F.array(*map(F.lit, [*MODEL_NAMES, "ensemble"]))).alias("model")
+            found = actual.select("*", names).withColumn("forecast_orders", F.lit(None).cast("long"))
+        else:
+            found = member_forecasts(fitted_models(before), rows, [*KEYS, "date", "actual"])
         return keep_table(found.withColumn("error", F.col("actual") - F.col("forecast_orders")), "backtest_months")
 
     with ThreadPoolExecutor(max_workers=len(dates) or 1) as pool:
         found = [*pool.map(replayed, dates)]
-    return reduce(DataFrame.union, found)
+    none = "outlet_id long, date date, model string, actual long, forecast_orders long, error long"
+    columns = [column.split()[0] for column in none.split(", ")]
+    return reduce(DataFrame.union, [months.select(*columns) for months in found], t.spark.createDataFrame([], none))
 
 
 # --------------------------------------------------------------------------- jobs
