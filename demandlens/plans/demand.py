@@ -266,19 +266,23 @@ def add_daily_history(days: DataFrame, keys=("outlet_id",), date: str = "biz_dat
     )
 
 
-def daily_feature_table(t: Tables, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
-    """Each outlet-day of daily demand with calendar, event, restriction, weather,
-    operations, outlet and history features."""
-    days = demand_days(clean_bills(t.bills, t.outlets), t.outlets, start, end)
+def enriched_days(days: DataFrame, t: Tables) -> DataFrame:
+    """Days of :func:`demand_days` with calendar, event, restriction, weather, operations and
+    outlet features, which all follow from the outlet and the day alone."""
     days = add_calendar(days)
     days = event_flags(days, t.event_days)
     days = event_window(days, t.event_days)
     days = interval_level(days, t.restrictions)
     days = add_weather(days, t.weather_daily)
     days = add_operations(days, t.outlet_days)
-    days = add_outlet_flags(days)
-    days = add_daily_history(days)
-    return days.select(*DAILY_FEATURE_COLUMNS)
+    return add_outlet_flags(days)
+
+
+def daily_feature_table(t: Tables, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Each outlet-day of daily demand with calendar, event, restriction, weather,
+    operations, outlet and history features."""
+    days = demand_days(clean_bills(t.bills, t.outlets), t.outlets, start, end)
+    return add_daily_history(enriched_days(days, t)).select(*DAILY_FEATURE_COLUMNS)
 
 
 def monthly_history(monthly: DataFrame, keys=("outlet_id",), order: str = "date") -> DataFrame:
