@@ -60,8 +60,9 @@ def run_item_demand_next_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rollup = kept_rollup(t)
     split = holdout_split(complete_months(rollup))
-    found = member_forecasts(fitted_models(split), next_month_features(t, rollup), ["outlet_id", F.col("date").alias("forecast_month")])
-    forecasts = keep_table(found.where("model = 'ensemble'").drop("model"), "order_forecasts")
+    found = member_forecasts(fitted_models(split), next_month_features(t, rollup), ["outlet_id", "date"])
+    found = found.where("model = 'ensemble'").withColumnRenamed("date", "forecast_month")
+    forecasts = keep_table(found.drop("model"), "order_forecasts")
     clean = keep_table(clean_bills(t.bills, t.outlets), "clean_bills")
     return keep_table(item_demand(live_lines(t.bill_lines, clean, t.menu_items), paid_bills(clean), forecasts), "item_demand")
 
