@@ -1,50 +1,46 @@
 """Keep daily and monthly paid-bill roll-ups current while bills arrive as a stream.
 
 The bill feed is read with Structured Streaming (file source, declared schema, files in
-arrival order). Each micro-batch is merged in ``foreachBatch``:
-
-1. The batch's raw rows are appended to a bill log partitioned by month and sorted by
-   business day inside each file, so a later read of a few days skips the rest by
-   partition and row-group statistics. The log is never rewritten.
-2. The days the batch touches - its own days and the days of any earlier copy of its
-   bill ids - are recomputed from the log: every bill with a copy on those days is
-   resolved over all its copies (latest ``ingested_at`` wins, tied copies merged by
-   per-column maxima - see :mod:`demandlens.sources.bills`), bills of unknown outlets
-   are left out, and paid bills are counted per outlet-day of their winning copy.
-3. The daily table (paid bills and revenue per outlet-day) and the guest-day table
-   (paid bills per outlet, day and known guest) are upserted: the touched days' rows replace
-   the old ones inside each touched month partition.
-4. The monthly table is recomputed for the touched months from those two small tables
-   and its month partitions are replaced.
-
-Exactly-once: the stream's checkpoint records processed files and committed batches. A
-batch replayed after a failure appends the same rows to the log again; re-send
-resolution merges identical copies into one, so the recomputed days are unchanged and no
-bill is lost or counted twice. A stop and restart continues with the files not yet
-committed.
-
-Scale: per batch, the work is the batch, one scan of the log's ``bill_id`` column to
-find earlier copies (a semi join that Spark broadcasts when the batch's ids are small),
-and the copies of the touched days' bills. Roll-up tables hold one row per outlet-day,
-not per bill, and each upsert rewrites only touched months of them.
+arrival order). Keyed streaming state holds the copies of each bill, of which there are few. A
+micro-batch therefore knows, for every bill it touches, which copy counted before and which
+counts now (latest ``ingested_at`` wins, tied copies merged by per-column maxima - see
+:mod:`demandlens.sources.bills`), however long ago the bill was first sent. The difference is
+added to the roll-ups in ``foreachBatch``:
+
+1. The daily table (paid bills and revenue per outlet-day) and the guest table (paid bills per
+   outlet, month and known guest) take the differences of their keys.
+2. The monthly table's touched months are set anew from those two tables.
+
+Each write replaces only the touched months' partitions; those of the guest table are divided by
+a hash of the guest, so that many tasks share a month.
+
+Exactly-once: the stream's checkpoint records processed files, committed batches and the state.
+Every row also keeps the batch that changed it last and its sums before that; a batch replayed
+after a failure starts from those, so that nothing is added twice.
+
+Scale: a batch costs what it holds and the roll-up rows of the months it touches; earlier bills
+are never read again. The state has one entry per bill for good, since bills are corrected even
+months later: on large feeds set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+provider, which keeps it on disk.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.functions.calendar import month_start
-from demandlens.sources.bills import RESEND_COLUMNS, resolve_resends
+from demandlens.sources.bills import RESEND_COLUMNS
 from demandlens.sources.storage import ensure_checkpoint_dir, shared_path
 from demandlens.sources.tables import SCHEMAS, read_table, table_path
 
 DAILY_COLUMNS = ("outlet_id", "biz_date", "orders", "revenue")
 MONTHLY_COLUMNS = ("outlet_id", "month", "total_orders", "revenue", "guests")
+#: Partitions that share the guests of a month.
+GUEST_SHARDS = 16
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -54,134 +50,112 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    """Replace only the ``month`` partitions present in ``df`` (one file per month)."""
+def _overwrite(df: DataFrame, path: str, parts: tuple[str, ...]) -> None:
+    """Replace only the partitions present in ``df`` (one file each)."""
+    # Cut the lineage to the files about to be replaced before overwriting them.
     (
-        df.repartition("month").write.mode("overwrite")
+        df.checkpoint().repartition(*parts).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
 class BillStreamState:
-    """Folders of one streaming run: the bill log and the roll-up tables."""
+    """Folders of one streaming run: its checkpoint and the roll-up tables."""
 
     def __init__(self, base: str):
         self.base = base
-        self.log = f"{base}/bill_log"
         self.daily = f"{base}/daily"
-        self.guest_days = f"{base}/guest_days"
+        self.guests = f"{base}/guests"
         self.monthly = f"{base}/monthly"
         self.checkpoint = f"{base}/checkpoint"
 
 
-def append_to_log(batch: DataFrame, state: BillStreamState) -> DataFrame:
-    """Append the batch's raw bill rows to the log; returns the rows as written."""
-    rows = batch.select(*RESEND_COLUMNS).withColumn("biz_date", F.to_date("opened_at"))
-    rows = rows.withColumn("month", month_start("biz_date"))
-    (
-        rows.sortWithinPartitions("month", "biz_date").write.mode("append")
-        .partitionBy("month")
-        .parquet(state.log)
+def bill_copies(bills: DataFrame) -> DataFrame:
+    """Streaming state: every bill of a micro-batch with all ``copies`` of it so far, each marked
+    with the time of the batch that brought it."""
+    others = [c for c in RESEND_COLUMNS if c != "bill_id"]
+    copies = bills.select("bill_id", F.struct(F.current_timestamp().alias("arrived"), *others).alias("copy"))
+    return copies.groupBy("bill_id").agg(F.collect_list("copy").alias("copies"))
+
+
+def _winner(copies: Column) -> Column:
+    """The columns that count of a bill with these copies; all null without copies."""
+    latest = lambda c: F.array_max(F.transform(copies, lambda x: F.struct(x.ingested_at, x[c].alias("value")))).value
+    return F.struct(*[latest(c).alias(c) for c in ("outlet_id", "guest_id", "opened_at", "status", "total_amount")])
+
+
+def paid_changes(updated: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Bills that count since the last batch (``bills`` 1) and those that no longer do (-1).
+
+    ``updated`` comes from :func:`bill_copies`; bills of unknown outlets are left out.
+    """
+    newest = F.array_max(F.transform("copies", lambda x: x.arrived))
+    earlier = F.filter("copies", lambda x: x.arrived < F.col("newest"))
+    versions = F.array(
+        F.struct(F.lit(-1).alias("bills"), _winner(F.col("earlier")).alias("bill")),
+        F.struct(F.lit(1).alias("bills"), _winner(F.col("copies")).alias("bill")),
     )
-    return rows
-
-
-def touched_days(spark: SparkSession, state: BillStreamState, rows: DataFrame) -> list:
-    """Days whose paid-bill set may change with this batch: the batch's own days and
-    every day holding an earlier copy of one of its bill ids (a re-send may carry a
-    different opening time). Reads only ``bill_id`` and the day of the log."""
-    log = spark.read.parquet(state.log).select("bill_id", "biz_date")
-    ids = rows.select("bill_id").distinct()
-    days = log.join(ids, "bill_id", "left_semi").select("biz_date").union(rows.select("biz_date"))
-    # Distinct business days: bounded by the calendar, not by the data.
-    return [r["biz_date"] for r in days.where(F.col("biz_date").isNotNull()).distinct().collect()]
-
-
-def _paid_for_days(spark: SparkSession, state: BillStreamState, outlets: DataFrame, months, days) -> DataFrame:
-    """Resolved paid bills of known outlets whose winning copy lies on ``days``. Every
-    bill with a copy on those days is resolved over all its copies in the log."""
-    log = spark.read.parquet(state.log)
-    on_days = log.where(F.col("month").isin(months) & F.col("biz_date").isin(days)).select("bill_id").distinct()
-    copies = log.join(on_days, "bill_id", "left_semi")
-    resolved = resolve_resends(copies.select(*RESEND_COLUMNS)).withColumn("biz_date", F.to_date("opened_at"))
-    known = outlets.select("outlet_id")
-    return (
-        resolved.where((F.col("status") == "PAID") & F.col("biz_date").isin(days))
-        .join(known, "outlet_id", "left_semi")
+    compared = updated.withColumn("newest", newest).withColumn("earlier", earlier)
+    paid = compared.select(F.explode(versions).alias("v")).select("v.bills", "v.bill.*").where("status = 'PAID'")
+    return paid.join(outlets.select("outlet_id").distinct(), "outlet_id", "left_semi").select(
+        "outlet_id", "guest_id", F.to_date("opened_at").alias("biz_date"), F.col("bills").cast("long"),
+        (F.col("bills") * F.coalesce("total_amount", F.lit(0.0))).alias("revenue"),
     )
 
 
-def _upsert_days(
-    spark: SparkSession, fresh: DataFrame, path: str, months, days, keys: tuple[str, ...], counts: tuple[str, ...]
-) -> None:
-    """Replace the touched days' rows of a month-partitioned day table with ``fresh``.
+def add_changes(changes: DataFrame, path: str, keys: tuple[str, ...], sums: tuple[str, ...], parts: tuple[str, ...], batch: int) -> None:
+    """Add the ``sums`` of ``changes`` to the rows of a table with the same ``keys``.
 
-    A key of a touched day that has no fresh row any more (its last paid bill was
-    re-sent as void) is kept with zero ``counts``, so its month partition is still
-    replaced; readers keep rows with a positive count.
+    ``parts`` are those keys that the table is partitioned by. Adding the changes of one batch
+    again, after a failure, leaves the table as it is.
     """
+    spark = changes.sparkSession
+    more = changes.groupBy(*keys).agg(*[F.sum(c).alias(f"more_{c}") for c in sums])
     old = _read_or_none(spark, path)
-    merged = fresh
-    if old is not None:
-        old_months = old.where(F.col("month").isin(months))
-        kept = old_months.where(~F.col("biz_date").isin(days))
-        stale = (
-            old_months.where(F.col("biz_date").isin(days))
-            .join(fresh.select(*keys), list(keys), "left_anti")
-            .withColumns({c: F.lit(0).cast(fresh.schema[c].dataType) for c in counts})
-        )
-        merged = kept.select(*fresh.columns).unionByName(stale.select(*fresh.columns)).unionByName(fresh)
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    _overwrite_months(merged.checkpoint(), path)
-
-
-def merge_batch(batch: DataFrame, state: BillStreamState, outlets: DataFrame) -> None:
-    """Merge one micro-batch of raw bills into the state tables (idempotent)."""
-    spark = batch.sparkSession
+    if old is None:
+        old = more.select(*keys, *[F.lit(0).cast(more.schema[f"more_{c}"].dataType).alias(c) for c in sums]).limit(0)
+        old = old.withColumns({"batch": F.lit(-1).cast("long"), **{f"{c}_before": F.col(c) for c in sums}})
+    touched = old.join(more.select(*parts).distinct(), [*parts], "left_semi")
+    met = touched.join(more, [*keys], "full")
+    replayed, changed = F.col("batch") == batch, F.coalesce(*[F.col(f"more_{c}") for c in sums]).isNotNull()
+    start = {c: F.coalesce(F.when(replayed, F.col(f"{c}_before")).otherwise(F.col(c)), F.lit(0)) for c in sums}
+    new = {c: F.when(changed, start[c] + F.col(f"more_{c}")).otherwise(F.col(c)).alias(c) for c in sums}
+    before = [F.when(changed, start[c]).otherwise(F.col(f"{c}_before")).alias(f"{c}_before") for c in sums]
+    mark = F.when(changed, F.lit(batch)).otherwise(F.col("batch")).cast("long").alias("batch")
+    _overwrite(met.select(*keys, *new.values(), mark, *before), path, parts)
+
+
+def merge_batch(updated: DataFrame, state: BillStreamState, outlets: DataFrame, batch: int) -> None:
+    """Bring the roll-ups up to date with one micro-batch of :func:`bill_copies`."""
+    spark = updated.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = append_to_log(batch.persist(StorageLevel.MEMORY_AND_DISK), state)
-    days = touched_days(spark, state, rows)
-    batch.unpersist()
-    if not days:
+    changes = paid_changes(updated, outlets).withColumn("month", month_start("biz_date")).checkpoint()
+    months = [r["month"] for r in changes.select("month").distinct().collect()]  # bounded by the calendar
+    if not months:
         return
-    months = sorted({d.replace(day=1) for d in days})
-    paid = _paid_for_days(spark, state, outlets, months, days).persist(StorageLevel.MEMORY_AND_DISK)
-
-    daily = paid.groupBy("outlet_id", "biz_date").agg(
-        F.count(F.lit(1)).cast("long").alias("orders"),
-        F.coalesce(F.sum("total_amount"), F.lit(0.0)).cast("double").alias("revenue"),
-    ).withColumn("month", month_start("biz_date"))
-    _upsert_days(spark, daily, state.daily, months, days, ("outlet_id", "biz_date"), ("orders", "revenue"))
-
-    guest_days = (
-        paid.where(F.col("guest_id").isNotNull())
-        .groupBy("outlet_id", "biz_date", "guest_id").agg(F.count(F.lit(1)).cast("long").alias("bills"))
-        .withColumn("month", month_start("biz_date"))
-    )
-    _upsert_days(spark, guest_days, state.guest_days, months, days, ("outlet_id", "biz_date", "guest_id"), ("bills",))
-    paid.unpersist()
-
+    add_changes(changes.withColumnRenamed("bills", "orders"), state.daily, ("outlet_id", "biz_date", "month"), ("orders", "revenue"), ("month",), batch)
+    guests = changes.where("guest_id is not null").withColumn("shard", F.pmod(F.xxhash64("guest_id"), F.lit(GUEST_SHARDS)).cast("int"))
+    if not guests.isEmpty():
+        add_changes(guests, state.guests, ("outlet_id", "guest_id", "month", "shard"), ("bills",), ("month", "shard"), batch)
     _refresh_months(spark, state, months)
 
 
 def _refresh_months(spark: SparkSession, state: BillStreamState, months) -> None:
-    """Recompute the touched months from the daily and guest-day tables. Every touched
-    month keeps at least its zero-count rows, so all its old rows are replaced."""
+    """Set the touched months anew from the daily and guest tables. Every touched month keeps
+    at least its rows without orders, so all its old rows are replaced."""
     daily = spark.read.parquet(state.daily).where(F.col("month").isin(months))
-    totals = daily.groupBy("outlet_id", "month").agg(
-        F.sum("orders").cast("long").alias("total_orders"),
-        F.sum("revenue").cast("double").alias("revenue"),
-    )
-    guests = (
-        spark.read.parquet(state.guest_days).where(F.col("month").isin(months) & (F.col("bills") > 0))
-        .groupBy("outlet_id", "month").agg(F.countDistinct("guest_id").cast("long").alias("guests"))
+    monthly = daily.groupBy("outlet_id", "month").agg(
+        F.sum("orders").cast("long").alias("total_orders"), F.sum("revenue").cast("double").alias("revenue")
     )
-    monthly = totals.join(guests, ["outlet_id", "month"], "left").select(
-        "outlet_id", "total_orders", "revenue", F.coalesce("guests", F.lit(0)).cast("long").alias("guests"), "month"
-    )
-    _overwrite_months(monthly.checkpoint(), state.monthly)
+    known = _read_or_none(spark, state.guests)
+    if known is None:
+        counted = monthly.withColumn("guests", F.lit(0).cast("long"))
+    else:
+        guests = known.where(F.col("month").isin(months) & (F.col("bills") > 0)).groupBy("outlet_id", "month").agg(F.count("*").alias("guests"))
+        counted = monthly.join(guests, ["outlet_id", "month"], "left").fillna(0, ["guests"])
+    _overwrite(counted.select("outlet_id", "total_orders", "revenue", "guests", "month"), state.monthly, ("month",))
 
 
 def start_bill_stream(
@@ -200,9 +174,9 @@ def start_bill_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source)
     )
-    writer = stream.writeStream.foreachBatch(lambda df, _id: merge_batch(df, state, outlets)).option(
-        "checkpointLocation", state.checkpoint
-    )
+    writer = bill_copies(stream).writeStream.outputMode("update").foreachBatch(
+        lambda df, batch: merge_batch(df, state, outlets, batch)
+    ).option("checkpointLocation", state.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

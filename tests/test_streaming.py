@@ -2,6 +2,7 @@
 a stream stopped part-way and restarted from its checkpoint neither loses nor double
 counts bills; replaying a micro-batch leaves the tables unchanged."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlens.plans import demand
-from demandlens.sources.tables import read_table
+from demandlens.sources.tables import SCHEMAS, read_table
 from demandlens.streaming import bills_stream as S
 
 
@@ -71,15 +72,22 @@ def test_stream_equals_batch_after_restart(spark, root, feed):
     assert _rows(monthly, ["outlet_id", "month", "total_orders"]) == _rows(by_month, ["outlet_id", "month", "total_orders"])
 
 
-def test_replayed_batch_changes_nothing(spark, root):
+def _later(bills, days):
+    """The same bills as a batch that arrived ``days`` after the first."""
+    copies = S.bill_copies(bills)
+    moved = F.transform("copies", lambda x: x.withField("arrived", x.arrived + F.make_interval(days=F.lit(days))))
+    return copies.withColumn("copies", moved)
+
+
+def test_monthly_guests_equal_the_batch_job_and_a_replay_changes_nothing(spark, root):
     outlets = read_table(spark, root, "outlets")
     state = S.BillStreamState(tempfile.mkdtemp(prefix="bill-state-"))
     bills = read_table(spark, root, "bills")
-    S.merge_batch(bills, state, outlets)
-    cols = ["outlet_id", "month", "total_orders", "revenue", "guests"]
+    cols = ["outlet_id", "month", "total_orders", "guests", "revenue"]
+    S.merge_batch(S.bill_copies(bills), state, outlets, 0)
     first = _rows(S.monthly_view(spark, state), cols)
-    S.merge_batch(bills, state, outlets)
-    assert _rows(S.monthly_view(spark, state), cols) == first
+    S.merge_batch(S.bill_copies(bills), state, outlets, 0)
+    _close(_rows(S.monthly_view(spark, state), cols), first)
     guests = (
         demand.run_clean_bills(spark, root).where((F.col("status") == "PAID") & F.col("guest_id").isNotNull())
         .groupBy("outlet_id", F.trunc("biz_date", "month").alias("month")).agg(F.countDistinct("guest_id").alias("g"))
@@ -87,3 +95,21 @@ def test_replayed_batch_changes_nothing(spark, root):
     expected = {(r["outlet_id"], r["month"]): r["g"] for r in guests.collect()}
     for r in S.monthly_view(spark, state).collect():
         assert r["guests"] == expected.get((r["outlet_id"], r["month"]), 0)
+
+
+def test_bill_voided_months_later_no_longer_counts(spark):
+    # Bills made up for the test.
+    schema = SCHEMAS["bills"]
+    bill = lambda number, guest, status, sent: (number, 1, guest, dt.datetime(2024, 1, 5, 12), "takeaway", status, None, 9.0, 0.0, 1.0, 10.0, "cash", None, sent)
+    sent = dt.datetime(2024, 1, 5, 13)
+    first = spark.createDataFrame([bill(1, 7, "PAID", sent), bill(2, 7, "PAID", sent), bill(3, 8, "PAID", sent)], schema)
+    voided = spark.createDataFrame([bill(3, 8, "VOID", dt.datetime(2024, 6, 1))], schema)
+    outlets = spark.createDataFrame([(1,)], "outlet_id long")
+    state = S.BillStreamState(tempfile.mkdtemp(prefix="bill-state-"))
+    S.merge_batch(S.bill_copies(first), state, outlets, 0)
+    assert [tuple(r) for r in S.monthly_view(spark, state).collect()] == [(1, dt.date(2024, 1, 1), 3, 30.0, 2)]
+    both = S.bill_copies(first).unionByName(_later(voided, 140)).groupBy("bill_id").agg(F.flatten(F.collect_list("copies")).alias("copies"))
+    for _ in range(2):  # the second time as a replay after a failure
+        S.merge_batch(both.where("bill_id = 3"), state, outlets, 1)
+        assert [tuple(r) for r in S.monthly_view(spark, state).collect()] == [(1, dt.date(2024, 1, 1), 2, 20.0, 1)]
+        assert [tuple(r) for r in S.daily_view(spark, state).collect()] == [(1, dt.date(2024, 1, 5), 2, 20.0)]
