@@ -18,9 +18,3 @@ def hash_unit(key: str | Column, seed: int = 42) -> Column:
     text = F.concat(F.lit(f"{seed}:"), col_of(key).cast("string"))
     h = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("long")
     return (h.cast("double") / F.lit(float(2**52))).cast("double")
-
-
-def hash_integer(key: str | Column, seed: int = 42) -> Column:
-    """The 52-bit integer behind :func:`hash_unit`."""
-    text = F.concat(F.lit(f"{seed}:"), col_of(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("long")

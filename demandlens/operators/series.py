@@ -48,28 +48,6 @@ def trailing_std_column(value: str, n: int, keys: Sequence[str], order: str) ->
     )
 
 
-def lag_features(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    lags: Sequence[int],
-    prefix: str | None = None,
-) -> DataFrame:
-    """Add ``<prefix>_lag_<n>`` columns."""
-    prefix = prefix or value
-    names = [f"{prefix}_lag_{n}" for n in lags]
-    return df.withColumns(lag_columns(value, lags, keys, order, names))
-
-
-def trailing_means(
-    df: DataFrame, keys: Sequence[str], order: str, value: str, sizes: Sequence[int], names
-) -> DataFrame:
-    return df.withColumns(
-        {name: trailing_mean_column(value, n, keys, order) for n, name in zip(sizes, names)}
-    )
-
-
 def pct_change_column(value: str, keys: Sequence[str], order: str) -> Column:
     """``value / previous - 1``; NULL for the first row, NULL inputs and a previous 0."""
     return change_ratio(F.col(value), F.lag(value, 1).over(series_window(keys, order)))

@@ -9,8 +9,6 @@ NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +30,3 @@ def date_spine(
     s, e = col_of(start), col_of(end)
     seq = F.sequence(s, e) if step is None else F.sequence(s, e, F.expr(f"interval {step}"))
     return keys.select(*keys.columns, F.explode(F.when(s <= e, seq)).alias(name))
-
-
-def fill_spine(
-    spine: DataFrame,
-    measures: DataFrame,
-    on: Sequence[str],
-    zero_fill: dict[str, object],
-) -> DataFrame:
-    """Left-join pre-aggregated ``measures`` onto ``spine`` and zero-fill the count-like
-    columns named in ``zero_fill`` (column -> fill value). Other measure columns stay NULL
-    where the spine has no match."""
-    joined = spine.join(measures, list(on), "left")
-    fills = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in zero_fill.items()}
-    return joined.withColumns(fills)

@@ -100,12 +100,6 @@ def forecast_report(rollup: DataFrame) -> DataFrame:
     )
 
 
-def write_reports(reports: DataFrame, path: str) -> str:
-    """Write the report documents as JSON lines, one document per outlet."""
-    reports.select("report").write.mode("overwrite").text(path)
-    return path
-
-
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a CSV folder with a header (overwriting) and read it back with
     ``df``'s declared schema, so types survive the text format."""
