@@ -2,72 +2,100 @@
 
 Byte-level pre-tokenisation never joins a word with the space behind it, so a text may be
 cut before every single space and the pieces encoded alone. Pieces repeat, and the
-tokenizers library only sees those that a worker has not met yet.
+tokenizers library only sees those that a worker has not met yet. Words of Latin letters
+are always one pre-token, so they go straight to the library's BPE model.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
+from collections.abc import Callable
 from functools import cache
-from itertools import filterfalse
+from string import punctuation
 
-import numpy as np
-
-#: Pieces a worker remembers before it starts afresh.
-REMEMBERED = 500_000
-_PUNCTUATION = ".,;:!?"
+#: Pieces a worker remembers before it starts afresh, and the longest that it remembers.
+REMEMBERED = 750_000
+LONGEST = 40
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
+_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+_LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
+class _Remembered(dict):
+    """Ids by piece. A piece that is not held yet is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(piece) <= LONGEST and "\n" not in piece:
+            self[piece] = ids
+        return ids
 
 
 class PieceEncoder:
     """Ids (little-endian unsigned 32-bit) of whole texts under one tokenizer file.
 
     ``words`` holds the ids of words with the space before them, ``openings`` those of
-    pieces without one: the first of a text, and punctuation behind a word.
+    pieces without one: the first of a text or line, and punctuation behind a word. The
+    file must describe plain byte-level BPE without a normaliser.
     """
 
     def __init__(self, path: str):
-        self.words: dict[str, bytes] = {}
-        self.openings: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece on its own, in one call of the library."""
-        if not pieces:
-            return []
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
-        ids, ends = np.array(found.ids, "<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
-        return [*map(ids.__getitem__, map(slice, [0, *ends], ends))]
-
-    def _learn(self, words: set[str], openings: set[str]) -> None:
-        """Letters never join with the punctuation behind them, so these are learned apart."""
-        cores = {word: word.rstrip(_PUNCTUATION) for word in words}
-        parted = {word: core for word, core in cores.items() if core != word and core.isalpha()}
-        whole = [*(words.difference(parted) | set(parted.values()).difference(self.words))]
-        self.words.update(zip(whole, self._ids([" " + word for word in whole])))
-        starts = [*openings.union(word[len(core) :] for word, core in parted.items()).difference(self.openings)]
-        self.openings.update(zip(starts, self._ids(starts)))
-        for word, core in parted.items():
-            self.words[word] = self.words[core] + self.openings[word[len(core) :]]
+        cut = self.tokenizer.pre_tokenizer
+        if self.tokenizer.normalizer or not isinstance(cut, ByteLevel) or cut.add_prefix_space or not cut.use_regex:
+            raise ValueError(f"not a plain byte-level BPE file: {path}")
+        self.model = self.tokenizer.model
+        self.spelled = {k: cut.pre_tokenize_str(chr(k))[0][0] for k in range(0x250) if _LATIN.fullmatch(chr(k))}
+        self.space = cut.pre_tokenize_str(" ")[0][0]
+        self.words = _Remembered(lambda word: self._encode(" ", word))
+        self.openings = _Remembered(lambda piece: self._encode("", piece))
+        self.line_break = self._encode("", "\n")
+
+    def _encode(self, before: str, piece: str) -> bytes:
+        """Ids of ``piece`` behind ``before``, a space or nothing.
+
+        Letters never join with the punctuation behind them, nor a line with the single
+        line break before it, so these are looked up apart.
+        """
+        if _LATIN.fullmatch(piece):
+            spelled = piece if piece.isascii() else piece.translate(self.spelled)
+            return _as_bytes([t.id for t in self.model.tokenize(self.space + spelled if before else spelled)])
+        held = self.words if before else self.openings
+        core = piece.rstrip(punctuation)
+        if core != piece and core.isalpha():
+            return held[core] + self.openings[piece[len(core) :]]
+        first, *lines = _LINE_BREAK.split(piece)
+        if lines:
+            return self.line_break.join([held[first], *map(self.openings.__getitem__, lines)])
+        return _as_bytes(self.tokenizer.encode(before + piece, add_special_tokens=False).ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         found = []
-        for start in range(0, len(texts), 256):
-            cut = [_words_of(text or "") for text in texts[start : start + 256]]
-            if len(self.words) + len(self.openings) > REMEMBERED:
-                self.words.clear()
-                self.openings.clear()
-            unseen = set().union(*(filterfalse(self.words.__contains__, words) for _, words in cut))
-            self._learn(unseen, {first for first, _ in cut})
-            found += [self.openings[first] + b"".join(map(self.words.__getitem__, words)) for first, words in cut]
+        for text in texts:
+            first, words = _words_of(text or "")
+            found.append(self.openings[first] + b"".join(map(self.words.__getitem__, words)))
         return found
 
 

@@ -28,10 +28,11 @@ from demandlens.llm.byte_bpe import load_piece_encoder
 from demandlens.sources.storage import shared_path
 
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 6
 #: Occurrences from which a pair is worth a rule.
 LEAST_USES = 12
 RULES_PER_ROUND = 2_400
+#: Rules that must fit below 65,535 beside the ids for symbols to take 16 bits.
+LEAST_ROOM = 12_000
 
 BLOCK_SCHEMA = (
     "part int, block int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
@@ -45,29 +46,28 @@ def _frequent_pairs(pairs: np.ndarray, absent: int, most: int) -> np.ndarray:
     starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     uses, values = np.diff(starts, append=ranked.size), ranked[starts]
     often = np.flatnonzero((uses >= LEAST_USES) & (values != absent))
-    return values[often[np.argsort(uses[often], kind="stable")[-most:]]]
+    return values[often[np.argsort(uses[often], kind="stable")[max(0, often.size - most) :]]]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Re-Pair of ``ids``, whose documents end before each of ``ends``.
 
+    Goes on until no pair occurs ``LEAST_USES`` times or the symbols' width is used up.
     Returns the symbols, the symbols per document, the rules (pairs of symbols) and the
     first symbol that stands for a rule.
     """
     base = int(ids.max(initial=0)) + 1
-    narrow = base + ROUNDS * RULES_PER_ROUND < 0xFFFF
+    narrow = base + LEAST_ROOM < 0xFFFF
     kind, bits = (np.uint32, 16) if narrow else (np.uint64, 32)
     absent = np.iinfo(kind).max
     symbols, last = ids.astype(kind), np.zeros(ids.size, bool)
     last[ends[ends > 0] - 1] = True
     rules: list[np.ndarray] = []
     known = 0
-    for _ in range(ROUNDS):
-        if symbols.size < 2:
-            break
+    while symbols.size > 1:
         pairs = (symbols[:-1] << kind(bits)) | symbols[1:]
         pairs[last[:-1]] = absent
-        chosen = _frequent_pairs(pairs, absent, RULES_PER_ROUND)
+        chosen = _frequent_pairs(pairs, absent, min(RULES_PER_ROUND, (1 << bits) - 1 - base - known))
         if not chosen.size:
             break
         slot = lambda x: ((x ^ (x >> kind(bits - 3))) * kind(2654435761)) >> kind(2 * bits - 16)
@@ -185,6 +185,55 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     return table.mapInArrow(expand, "part int, block int, doc_id long, at long, ids binary")
 
 
+def expand_span(symbols: np.ndarray, rules: np.ndarray, rule_tokens: np.ndarray, base: int, start: int, count: int) -> np.ndarray:
+    """Ids ``start`` to ``start + count`` of one document's symbols.
+
+    The lengths of the rules show which symbols overlap the span; only these are opened,
+    and of a rule only the side that reaches into the span.
+    """
+    length = lambda x: 1 if x < base else int(rule_tokens[x - base])
+    sizes = np.ones(symbols.size, np.int64)
+    sizes[symbols >= base] = rule_tokens[symbols[symbols >= base].astype(np.int64) - base]
+    ends, stop = np.cumsum(sizes), start + count
+    first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends - sizes, stop, side="left")
+    at, found = int(ends[first] - sizes[first]) if first < last else stop, []
+    waiting = symbols[first:last].tolist()[::-1]
+    while waiting and at < stop:
+        symbol = waiting.pop()
+        if at + length(symbol) <= start:
+            at += length(symbol)
+        elif symbol < base:
+            found.append(symbol)
+            at += 1
+        else:
+            waiting.extend(rules[symbol - base][::-1].tolist())
+    return np.array(found, "<u4")
+
+
+def read_spans(spark: SparkSession, path: str, spans: dict[int, tuple[int, int]]) -> DataFrame:
+    """Parts of documents: ``doc_id`` and ``ids`` (array) for each id's (start, count).
+
+    A span that reaches past the end is cut there; an id stored twice gives two rows.
+    """
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                rules, lengths = np.array(row["rules"], np.int64).reshape(-1, 2), np.array(row["rule_tokens"], np.int64)
+                symbols, ends = np.frombuffer(row["symbols"], f"<u{row['width']}"), np.cumsum(row["doc_symbols"])
+                own = [k for k, x in enumerate(row["doc_ids"]) if x in spans]
+                parts = [
+                    expand_span(symbols[ends[k] - row["doc_symbols"][k] : ends[k]], rules, lengths, row["base"], *spans[row["doc_ids"][k]])
+                    for k in own
+                ]
+                columns = [pa.array([row["doc_ids"][k] for k in own], pa.int64()), pa.array(parts, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
+
+    wanted = F.array(*[F.lit(x).cast("long") for x in sorted(spans)]).cast("array<long>")
+    table = spark.read.schema(BLOCK_SCHEMA).parquet(path).where(F.arrays_overlap("doc_ids", wanted))
+    return table.mapInArrow(expand, "doc_id long, ids array<long>")
+
+
 def block_starts(spark: SparkSession, path: str) -> DataFrame:
     """Number of ids before each block of a token table: ``part``, ``block``, ``start``."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path).select("part", "block", "n_tokens")

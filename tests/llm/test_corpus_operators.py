@@ -108,6 +108,12 @@ def test_stored_tokens_equal_the_library(spark, odd, empty, tmp_path):
         at += len(ids)
     assert len(rows) == odd.count()
     assert {r["doc_id"] for r in token_store.read_tokens(spark, path, [4, 5]).collect()} == {4, 5}
+    spans = {5: (0, 3), 8: (2, 100), 11: (1500, 700), 12: (9_999, 5), 3: (1, 0)}
+    texts = {doc["doc_id"]: doc["text"] for doc in odd.collect()}
+    for row in token_store.read_spans(spark, path, spans).collect():
+        start, count = spans[row["doc_id"]]
+        ids = [*tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids, 2]
+        assert row["ids"] == ids[start : start + count]
     assert token_store.token_digests(empty, vocabulary("byte_bpe_50k.json"), 2, str(tmp_path / "none")).count() == 0
 
 
@@ -121,6 +127,28 @@ def test_compression_round_trip():
         parts = np.split(symbols, np.cumsum(per_document)[:-1])
         assert [b"".join(stands[s] for s in p) for p in parts] == [p.tobytes() for p in np.split(ids, ends[:-1])]
         assert size < 5000 or symbols.size <= size / 2  # every pair of the five ids is frequent
+        lengths = np.array([len(x) // 4 for x in stands[base:]], np.int64)
+        for start, count in ((0, 7), (size // 7, 100), (size - 3, 50)):
+            last = parts[-1].size and token_store.expand_span(parts[-1], rules, lengths, base, max(0, start - size // 3), count)
+            assert not parts[-1].size or last.tolist() == ids[size // 3 :][max(0, start - size // 3) :][:count].tolist()
+
+
+def test_copies_shrink_to_few_symbols():
+    text = np.random.default_rng(1).integers(0, 50_000, 3_000).astype(np.uint32)
+    ends = np.arange(1, 41) * text.size
+    symbols, per_document, rules, base = token_store.compress(np.tile(text, 40), ends)
+    assert set(per_document) == {per_document[0]} and per_document[0] <= 3 and len(rules) < 0xFFFF - base
+
+
+def test_pieces_equal_the_library():
+    encoder, tokenizer = load_piece_encoder(vocabulary("byte_bpe_50k.json")), library_tokenizer("byte_bpe_50k.json")
+    parts = ["a", " ", "  ", "\n", "the", "'s", "\u00e9", "\u0141\u0101", "12", "##", ".", ",", "\x1c", "\u4e2d", "\u00d7", "<|endoftext|>"]
+    draw = random.Random(8)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3_000)] + ["a\n" * 5_000 + "b", None]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    with pytest.raises(ValueError):
+        load_piece_encoder(vocabulary("word_bpe_49k.json"))
 
 
 def test_word_tokens_equal_the_library(odd):
