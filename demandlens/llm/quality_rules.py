@@ -5,7 +5,9 @@ compared with those of each language in the corpus by Jensen-Shannon distance; a
 is far from every language (shouted or tabular text, symbol noise, one word over and over)
 is rejected. Short texts have rough histograms, so a distance counts only above a minimum
 length. Texts without a language, or in one with little text, are never measured against
-themselves: fixed shares of common languages stand in. All of it is DataFrame expressions.
+themselves: fixed shares of common languages stand in. What words are common in a language
+with little text is not known, so there only the character classes, which differ little
+between languages, decide. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -62,7 +64,9 @@ PROSE = {
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
-#: Character classes told apart after lower-case letters and white space are gone.
+#: Lower-case letters, and those of scripts without case with their marks.
+_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+#: Character classes told apart after these letters and white space are gone.
 _RARE_CLASSES = {"upper": r"[\p{Lu}\p{Lt}]+", "digit": r"\p{N}+", "stop": r"[.,;:!?'’\"()-]+"}
 
 
@@ -106,7 +110,7 @@ def with_histograms(documents: DataFrame, limits: QualityLimits) -> DataFrame:
         .withColumn("words", F.when(F.length("body") > 0, F.split("body", r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>")))
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("word_chars", F.length("body").cast("long") - _removed("body", r"[\x20\x09-\x0D]+"))
-        .withColumn("rare", F.regexp_replace("body", r"[\p{Ll}\x20\x09-\x0D]+", ""))
+        .withColumn("rare", F.regexp_replace("body", rf"[{_PLAIN_LETTERS}\x20\x09-\x0D]+", ""))
         .withColumn("common", F.array_join(F.transform(common, lambda w: code_of[w]), ""))
         .withColumn("rare_counts", F.array(*[_removed("rare", p) for p in _RARE_CLASSES.values()]))
         .withColumn(
@@ -134,7 +138,7 @@ def _shares(counts: list[int]) -> list[float]:
     return [n / max(1, sum(counts)) for n in counts]
 
 
-def language_references(documents: DataFrame, limits: QualityLimits) -> list[tuple[list[float], list[float]]]:
+def language_references(documents: DataFrame, limits: QualityLimits) -> dict[str, tuple[list[float], list[float]]]:
     """Character-class and common-word shares of each language, over all documents.
 
     Left out are documents without a language, and languages with so few words or different
@@ -156,7 +160,7 @@ def language_references(documents: DataFrame, limits: QualityLimits) -> list[tup
         classes, words = [int(n) for n in counts[:n_classes]], [int(n) for n in counts[n_classes:]]
         if n_texts >= limits.min_language_texts and sum(words) >= limits.min_language_words:
             references[lang] = _shares(classes), _shares(words)
-    return [references[lang] for lang in sorted(references)]
+    return dict(sorted(references.items()))
 
 
 def jensen_shannon(shares: Column | str, reference: list[float]) -> Column:
@@ -211,9 +215,10 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
         "class_distance", "word_distance", "base_failed", "kept",
     ]
     references = language_references(documents, limits)
-    nearest = lambda counts, side: reduce(F.least, [jensen_shannon(counts, r[side]) for r in references])
+    nearest = lambda counts, side: reduce(F.least, [jensen_shannon(counts, r[side]) for r in references.values()])
+    words_known = F.col("row.lang").isNull() | F.col("row.lang").isin(*references)
     odd = (F.col("word_chars") >= limits.min_chars) & (F.col("class_distance") > limits.max_class_distance) | (
-        F.col("n_words") >= limits.min_common_words
+        words_known & (F.col("n_words") >= limits.min_common_words)
     ) & (F.col("word_distance") > limits.max_word_distance)
     row = F.struct(*[F.col(c) for c in documents.columns]).alias("row")
     measured = with_repetition(with_histograms(documents.select(row, "text"), limits))
