@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlens.llm.numbering import row_key
 from demandlens.sources.storage import ensure_checkpoint_dir
 
 #: Documents of one hash range, within which one task takes the running sum.
@@ -160,14 +161,12 @@ def mix_plan(documents: DataFrame, target: MixTarget, n_tokens: Column | None =
 def mix_sources(documents: DataFrame, target: MixTarget, block_tokens: int = 1_000_000) -> DataFrame:
     """``documents`` as the mix holds them: rows repeated by pass and lying in block order.
 
-    ``doc_id`` must be unique; rows without one are left out of the mix's order and stay
-    once. The columns are those of ``documents``.
+    Rows are told apart by their content, so ids may repeat or be null. Equal rows are all
+    used equally often. The columns are those of ``documents``.
     """
-    plan = mix_plan(documents.where("doc_id is not null"), target, block_tokens=block_tokens)
-    rows = documents.select("doc_id", F.struct(*[F.col(c) for c in documents.columns]).alias("row"))
-    ordered = (
-        rows.join(plan.select("doc_id", "block", "place"), "doc_id")
-        .repartition("block")
-        .sortWithinPartitions("block", "place")
-    )
-    return ordered.select("row.*").union(documents.where("doc_id is null"))
+    key = row_key(documents)[0]
+    plan = mix_plan(documents.select(key.alias("doc_id"), "source", "text"), target, block_tokens=block_tokens)
+    uses = plan.groupBy(F.col("doc_id").alias("row_hash"), "pass_no").agg(F.min(F.struct("block", "place")).alias("at"))
+    rows = documents.select(key, F.struct(*[F.col(c) for c in documents.columns]).alias("row"))
+    ordered = rows.join(uses, "row_hash").repartition("at.block").sortWithinPartitions("at")
+    return ordered.select("row.*")

@@ -1,4 +1,4 @@
-"""Consecutive row numbers within groups of any size."""
+"""Keys for rows without a unique id, and consecutive numbers within groups of any size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from demandlens.sources.storage import ensure_checkpoint_dir
 
 
+def row_key(rows: DataFrame) -> list[Column]:
+    """``row_hash`` and ``row_check``: 128 bits that only rows of equal content share."""
+    columns = [F.col(c) for c in rows.columns]
+    # A null leaves a hash as it is, so which columns are null counts as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in rows.columns])
+    return [F.xxhash64(nulls, *columns).alias("row_hash"), F.xxhash64(F.lit(1), *columns, nulls).alias("row_check")]
+
+
 def number_rows(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
     """``rows`` with ``place``, counted from 0 within ``group``, and ``members``, the group's size.
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.components import connected_components
+from demandlens.llm.numbering import row_key
 from demandlens.sources.storage import ensure_checkpoint_dir
 
 BITS = 64
@@ -156,6 +157,15 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return met.where(F.size("members") > 1).select(F.inline(stars("key.start", "members")))
 
 
+def _grouped(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``component`` of each fingerprint in ``marked``, named by its smallest fingerprint."""
+    distinct = marked.select("fingerprint").distinct()
+    linked = connected_components(fingerprint_links(distinct, max_distance))
+    return distinct.join(linked.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicates(
     documents: DataFrame,
     shingle_words: int = 3,
@@ -174,11 +184,8 @@ def near_duplicates(
     marked = documents.select(
         F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")
     ).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(linked.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    ).checkpoint()
+    first_ids = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    rooted = first_ids.join(_grouped(marked, max_distance), "fingerprint").checkpoint()
     named = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(named, "component").select("fingerprint", "component_id").checkpoint()
     return marked.join(groups, "fingerprint").select(
@@ -187,12 +194,18 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``documents`` with the smallest ``doc_id`` of each near-duplicate group, once.
+    """One row of ``documents`` for each near-duplicate group, that with the smallest ``doc_id``.
 
-    Rows that repeat a kept id are dropped with the other copies; rows without an id
-    cannot be told apart and stay.
+    Rows are told apart by their whole content, so ids may repeat or be null: unrelated
+    texts under one id both stay, and of copies without an id one stays. Rows with an id
+    go before those without, and a hash of the row decides between equal ids.
     """
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    unique = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return unique.select(*documents.columns).union(documents.where("doc_id is null"))
+    ensure_checkpoint_dir(documents.sparkSession)
+    key = row_key(documents)
+    marked = documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"), *key).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash", "row_check")).alias("first")
+    by_component = marked.join(_grouped(marked, max_distance), "fingerprint").groupBy("component").agg(first)
+    kept = by_component.select("first.row_hash", "first.row_check")
+    rows = documents.select(F.struct(*[F.col(c) for c in documents.columns]).alias("row"), *key)
+    unique = rows.join(kept, ["row_hash", "row_check"], "left_semi").dropDuplicates(["row_hash", "row_check"])
+    return unique.select("row.*")

@@ -87,6 +87,19 @@ def test_near_duplicates_of_odd_rows(odd, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Ids that repeat or are missing neither cost a document nor save a copy."""
+    river = "the river runs past the old mill and turns its wheel all day long"
+    train = "a late train left the station before anyone had closed its doors"
+    rows = [(1, river, "a"), (1, train, "a"), (2, river, "b"), (None, river, "a")]
+    rows += [(None, "three copies of a text that nobody gave an id", None)] * 3 + [(3, "twice the same row in full", "a")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[0], rows[1], rows[4], rows[7]}, key=str)
+    mixed = mixing.mix_sources(docs, mixing.MixTarget())
+    assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_languages_of_held_out_documents(spark, data_dir, odd, empty):
     found = jobs.document_languages(spark, f"{data_dir}/sf0.01").where("held_out")
     known = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")
@@ -343,6 +356,34 @@ def test_noise_without_a_usual_language_is_no_measure_of_itself(spark):
         assert {r["doc_id"] for r in judged if r["kept"]} == {r[0] for r in rows if r[0] < 100}
 
 
+def test_prose_in_small_languages_stays(spark):
+    """Made-up Polish and Hindi prose, too little for shares of its own."""
+    polish = [
+        "Pociąg do miasta odjeżdża codziennie rano o siódmej i przyjeżdża przed południem.",
+        "Kiedy pada deszcz, wielu podróżnych woli zostać w domu i napić się gorącej herbaty.",
+        "Stary młyn nad rzeką od dawna nie pracuje, ale dzieci chętnie bawią się w jego cieniu.",
+        "Sąsiadka przyniosła wczoraj koszyk jabłek, które zebrała w ogrodzie za kościołem.",
+        "Nauczyciel opowiadał uczniom o wyprawie przez góry, która trwała prawie trzy tygodnie.",
+        "Wieczorem na rynku grała orkiestra, a ludzie tańczyli aż do późnej nocy.",
+        "Nikt nie pamiętał już, kto pierwszy zasadził lipy wzdłuż drogi do stacji.",
+        "Piekarz wstaje o trzeciej, żeby chleb był gotowy, zanim otworzą się pierwsze sklepy.",
+    ]
+    hindi = [
+        "गाड़ी हर सुबह सात बजे शहर के लिए निकलती है और दोपहर से पहले पहुँच जाती है।",
+        "जब बारिश होती है तब बहुत से यात्री घर पर रहना और गरम चाय पीना पसंद करते हैं।",
+        "नदी के किनारे की पुरानी चक्की अब नहीं चलती, पर बच्चे उसकी छाया में खेलते हैं।",
+        "पड़ोसी कल बगीचे से सेब की एक टोकरी लेकर आए और सबने मिलकर उन्हें खाया।",
+        "शिक्षक ने छात्रों को पहाड़ों की उस यात्रा के बारे में बताया जो तीन सप्ताह चली।",
+    ]
+    draw = random.Random(9)
+    rows = [(k, " ".join(draw.sample(polish, 7)), "pl") for k in range(15)]
+    rows += [(20 + k, " ".join(draw.sample(hindi, 5)), "hi") for k in range(3)]
+    noise = " ".join("".join(draw.choices("QXZ#%|0123456789", k=6)) for _ in range(400))
+    rows += [(100, noise, None), (101, noise[1:], "pl")]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == {r[0] for r in rows if r[0] < 100}
+
+
 def test_texts_in_other_languages_go(spark, data_dir):
     foreign = [
         "Il treno per la città parte ogni mattina alle sette e arriva prima di mezzogiorno, ma quando piove molti viaggiatori preferiscono restare a casa.",
