@@ -97,7 +97,11 @@ def mix_plan(documents: DataFrame, target: MixTarget, n_tokens: Column | None =
     """
     ensure_checkpoint_dir(documents.sparkSession)
     size = word_count(F.col("text")) if n_tokens is None else F.coalesce(n_tokens.cast("long"), F.lit(0))
-    sized = documents.select("doc_id", "source", F.coalesce(size, F.lit(0)).alias("n_tokens")).checkpoint()
+    # Rows without an id are spread by their text.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    sized = documents.select(
+        "doc_id", "source", F.coalesce(size, F.lit(0)).alias("n_tokens"), spread.alias("spread")
+    ).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("source_rows"))
     known = totals.collect()
     tokens = {row["source"]: float(row["source_tokens"]) for row in known}
@@ -116,7 +120,7 @@ def mix_plan(documents: DataFrame, target: MixTarget, n_tokens: Column | None =
     used = (
         sized.join(planned, F.col("source").eqNullSafe(F.col("of_source")))
         .withColumn("pass_no", F.explode(F.sequence(F.lit(0), F.ceil("passes").cast("int") - 1)))
-        .withColumn("shuffled", F.xxhash64("doc_id", "pass_no"))
+        .withColumn("shuffled", F.xxhash64("spread", "pass_no"))
         .withColumn("hash_range", F.pmod(F.shiftright("shuffled", 20), F.lit(ranges)).cast("int"))
     )
     earlier = Window.partitionBy("source", "pass_no").orderBy("hash_range").rowsBetween(Window.unboundedPreceding, -1)

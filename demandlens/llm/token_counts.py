@@ -4,6 +4,9 @@ Each document has a segment tree: its text is cut into leaves of whole words, a
 the number of its tokens, and every node above the sum of its two children. An edit encodes
 only the leaves it touches and one on either side (their words may join with the new text),
 then refreshes the sums on the way to the root.
+
+Trees are stored beside their texts, so a document is encoded in full only once: later edits
+start from the stored tree, and their result can be stored as the next version.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.byte_bpe import PieceEncoder, load_piece_encoder, pieces_of
+from demandlens.sources.storage import keep_table
 
 #: Words of a leaf.
 LEAF_WORDS = 32
@@ -126,19 +130,40 @@ def edit_tree(text: Column, tree: Column, edits: Column, vocabulary: str) -> Col
     return edit(text, tree, edits)
 
 
-def count_edited(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Token counts of ``documents`` before and after their ``edits``.
+def store_trees(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """Write ``doc_id``, ``text`` and ``tree`` of ``documents`` and return them as written.
 
-    Returns ``doc_id``, ``n_tokens_before``, ``n_tokens``, ``n_chars`` (after) and
-    ``encoded_chars``, the characters that had to be encoded again. Null texts are empty,
-    null edits change nothing, and repeated rows stay.
+    Every text is encoded here, in full. Null texts are stored as they are and count no tokens.
+    """
+    trees = documents.select("doc_id", "text", count_tree(F.col("text"), vocabulary).alias("tree"))
+    return keep_table(trees, "token_trees")
+
+
+def apply_edits(stored: DataFrame, vocabulary: str) -> DataFrame:
+    """The next version of stored documents, each changed by its ``edits``.
+
+    ``stored`` has the columns of ``store_trees`` and ``edits``. Returns ``doc_id``, the new
+    ``text`` and ``tree``, ``n_tokens_before``, and ``encoded_chars``, the characters that had
+    to be encoded again. Null edits change nothing, and repeated rows stay.
     """
-    counted = documents.select("doc_id", "text", "edits", count_tree(F.col("text"), vocabulary).alias("tree"))
-    edited = counted.select(
-        "doc_id", F.col("tree.sums")[1].alias("n_tokens_before"),
+    edited = stored.select(
+        "doc_id",
+        F.col("tree.sums")[1].alias("n_tokens_before"),
         edit_tree(F.col("text"), F.col("tree"), F.col("edits"), vocabulary).alias("edited"),
     )
-    return edited.select(
-        "doc_id", "n_tokens_before", F.col("edited.tree.sums")[1].alias("n_tokens"),
-        F.length("edited.text").cast("long").alias("n_chars"), "edited.encoded_chars",
+    return edited.select("doc_id", "edited.text", "edited.tree", "n_tokens_before", "edited.encoded_chars")
+
+
+def count_edited(stored: DataFrame, vocabulary: str) -> DataFrame:
+    """Token counts of stored documents before and after their ``edits``.
+
+    Returns ``doc_id``, ``n_tokens_before``, ``n_tokens``, ``n_chars`` (after) and
+    ``encoded_chars``, as ``apply_edits`` finds them.
+    """
+    return apply_edits(stored, vocabulary).select(
+        "doc_id",
+        "n_tokens_before",
+        F.col("tree.sums")[1].alias("n_tokens"),
+        F.length("text").cast("long").alias("n_chars"),
+        "encoded_chars",
     )

@@ -238,14 +238,33 @@ def test_edited_counts_equal_a_full_count():
             assert tree.text == text and tree.sums[1] == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def test_edited_documents(odd):
+def test_edited_documents(odd, empty):
+    path = vocabulary("byte_bpe_50k.json")
+    stored = token_counts.store_trees(odd, path)
     edits = F.expr("array(named_struct('start', 0, 'removed', 0, 'inserted', 'new '))")
-    rows = token_counts.count_edited(odd.withColumn("edits", edits), vocabulary("byte_bpe_50k.json")).collect()
+    rows = token_counts.count_edited(stored.withColumn("edits", edits), path).collect()
     assert len(rows) == odd.count() and all(r["n_tokens"] > r["n_tokens_before"] or r["n_tokens_before"] > 0 for r in rows)
     long = next(r for r in rows if r["doc_id"] == 11)
     assert long["encoded_chars"] < long["n_chars"] / 10
-    same = token_counts.count_edited(odd.withColumn("edits", F.expr("null").cast(edits_type())), vocabulary("byte_bpe_50k.json"))
+    same = token_counts.count_edited(stored.withColumn("edits", F.expr("null").cast(edits_type())), path)
     assert same.where("n_tokens <> n_tokens_before").count() == 0
+    assert token_counts.count_edited(token_counts.store_trees(empty, path).withColumn("edits", edits), path).count() == 0
+
+
+def test_edits_go_on_from_the_stored_version(odd):
+    path = vocabulary("byte_bpe_50k.json")
+    tokenizer = library_tokenizer("byte_bpe_50k.json")
+    edit = "array(named_struct('start', {}, 'removed', {}, 'inserted', '{}'))"
+    stored = token_counts.store_trees(odd, path)
+    second = token_counts.apply_edits(stored.withColumn("edits", F.expr(edit.format(2, 3, "first edit"))), path)
+    third = token_counts.apply_edits(second.withColumn("edits", F.expr(edit.format(6, 1, " 2nd "))), path)
+    texts = {r["doc_id"]: r["text"] or "" for r in odd.collect()}
+    for row in third.collect():
+        text = texts[row["doc_id"]]
+        text = text[:2] + "first edit" + text[5:]
+        text = text[:6] + " 2nd " + text[7:]
+        assert row["text"] == text
+        assert row["tree"]["sums"][1] == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def edits_type():
