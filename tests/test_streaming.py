@@ -113,3 +113,12 @@ def test_bill_voided_months_later_no_longer_counts(spark):
         S.merge_batch(both.where("bill_id = 3"), state, outlets, 1)
         assert [tuple(r) for r in S.monthly_view(spark, state).collect()] == [(1, dt.date(2024, 1, 1), 2, 20.0, 1)]
         assert [tuple(r) for r in S.daily_view(spark, state).collect()] == [(1, dt.date(2024, 1, 5), 2, 20.0)]
+
+
+def test_small_files_share_a_batch(spark, root, feed):
+    state = S.BillStreamState(tempfile.mkdtemp(prefix="bill-state-"))
+    query = S.start_bill_stream(spark, f"{feed}/part=*", read_table(spark, root, "outlets"), state)
+    query.awaitTermination()
+    assert len([b for b in query.recentProgress if b["numInputRows"] > 0]) == 1
+    cols = ["outlet_id", "biz_date", "orders", "revenue"]
+    _close(_rows(S.daily_view(spark, state), cols), _rows(_batch_daily(spark, root), cols))
