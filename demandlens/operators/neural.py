@@ -12,6 +12,7 @@ depend on how rows lie in partitions. An epoch of a table with at most ``UPDATES
 mini-batch training; a larger table makes the updates larger, not more.
 
 Evaluation streams in the same way in evaluation mode (stored batch-norm statistics, no dropout).
+Tasks compute in single precision and add up in double precision; so does Adam.
 
 The label is standardised internally (train mean and std) so that Adam's fixed step
 size suits any currency scale; predictions and reported losses are in label units.
@@ -41,8 +42,9 @@ ADAM = (0.9, 0.999, 1e-8)
 CHUNK = 8192
 #: Rows of a batch, and updates of an epoch.
 BATCH, UPDATES = 64, 4
-#: Batches that lie in one partition; more tasks would cost more than they save.
-PARTITION_BATCHES = 512
+#: Fewest and most batches of a partition: fewer would cost more than they save, and more would not
+#: fit a task's share of the cache.
+PARTITION_BATCHES = (32, 4096)
 
 # Tasks receive this module's functions by value, so executors need no install of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,23 +109,27 @@ def forward(p: dict, bn: dict, x: np.ndarray) -> np.ndarray:
     return (a3 @ p["w4"] + p["b4"])[:, 0]
 
 
+def _kept_units(rng: np.random.Generator, shape: tuple[int, int]) -> np.ndarray:
+    """True for units that dropout keeps, drawn from 16 random bits each."""
+    draws = np.frombuffer(rng.bytes(2 * shape[0] * shape[1]), np.uint16)
+    return (draws >= round(DROPOUT * (1 << 16))).reshape(shape)
+
+
 def train_step(p: dict, bn: dict, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[float, dict]:
-    """One training-mode forward and backward pass; returns (batch MSE, gradients) and
-    updates the running batch-norm statistics in place."""
+    """One training-mode forward and backward pass in the precision of its inputs; returns
+    (batch MSE, gradients) and updates the running batch-norm statistics in place."""
     m = x.shape[0]
-    z1 = x @ p["w1"] + p["b1"]
-    a1 = np.maximum(z1, 0.0)
+    a1 = np.maximum(x @ p["w1"] + p["b1"], 0.0)
     mu = a1.mean(0)
-    var = a1.var(0)
+    xhat = a1 - mu
+    var = (xhat * xhat).mean(0)
     inv = 1.0 / np.sqrt(var + BN_EPS)
-    xhat = (a1 - mu) * inv
+    xhat *= inv
     h = p["gamma"] * xhat + p["beta"]
-    z2 = h @ p["w2"] + p["b2"]
-    a2 = np.maximum(z2, 0.0)
-    mask = (rng.random(a2.shape) >= DROPOUT) / (1.0 - DROPOUT)
+    a2 = np.maximum(h @ p["w2"] + p["b2"], 0.0)
+    mask = _kept_units(rng, a2.shape) * a2.dtype.type(1.0 / (1.0 - DROPOUT))
     d2 = a2 * mask
-    z3 = d2 @ p["w3"] + p["b3"]
-    a3 = np.maximum(z3, 0.0)
+    a3 = np.maximum(d2 @ p["w3"] + p["b3"], 0.0)
     out = (a3 @ p["w4"] + p["b4"])[:, 0]
     err = out - y
     loss = float(np.mean(err * err))
@@ -132,10 +138,10 @@ def train_step(p: dict, bn: dict, x: np.ndarray, y: np.ndarray, rng: np.random.G
     dout = (2.0 / m) * err[:, None]
     g["w4"] = a3.T @ dout
     g["b4"] = dout.sum(0)
-    dz3 = (dout @ p["w4"].T) * (z3 > 0)
+    dz3 = (dout @ p["w4"].T) * (a3 > 0)
     g["w3"] = d2.T @ dz3
     g["b3"] = dz3.sum(0)
-    dz2 = (dz3 @ p["w3"].T) * mask * (z2 > 0)
+    dz2 = (dz3 @ p["w3"].T) * mask * (a2 > 0)
     g["w2"] = h.T @ dz2
     g["b2"] = dz2.sum(0)
     dh = dz2 @ p["w2"].T
@@ -143,7 +149,7 @@ def train_step(p: dict, bn: dict, x: np.ndarray, y: np.ndarray, rng: np.random.G
     g["beta"] = dh.sum(0)
     dxhat = dh * p["gamma"]
     da1 = inv / m * (m * dxhat - dxhat.sum(0) - xhat * (dxhat * xhat).sum(0))
-    dz1 = da1 * (z1 > 0)
+    dz1 = da1 * (a1 > 0)
     g["w1"] = x.T @ dz1
     g["b1"] = dz1.sum(0)
 
@@ -182,6 +188,11 @@ class Model:
     def layout(self) -> Layout:
         return Layout(len(self.features))
 
+    @property
+    def weights(self) -> np.ndarray:
+        """What training tasks need of the state: parameters and batch-norm statistics."""
+        return self.state[:self.layout.n_params + self.layout.n_bn].astype(np.float32)
+
 
 def dealt_rows(rows: DataFrame, features: Sequence[str], key: str = "guest_id", label: str = "label") -> tuple[DataFrame, int]:
     """Rows in batches and turns, cached, with the number of turns (updates of an epoch).
@@ -195,7 +206,10 @@ def dealt_rows(rows: DataFrame, features: Sequence[str], key: str = "guest_id",
         (batch % turns).cast("int").alias("turn"), batch.alias("batch"), F.col(key).alias("key"),
         F.col(label).cast("double").alias("y"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
     )
-    laid = dealt.repartition(-(-batches // PARTITION_BATCHES), "batch").sortWithinPartitions("turn", "batch", "key").drop("key")
+    fewest, most = PARTITION_BATCHES
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = min(-(-batches // fewest), tasks * -(-batches // (tasks * most)))
+    laid = dealt.repartition(partitions, "batch").sortWithinPartitions("turn", "batch", "key").drop("key")
     return laid.persist(StorageLevel.MEMORY_AND_DISK), turns
 
 
@@ -206,7 +220,7 @@ def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
         if not part.num_rows:
             continue
         x = np.asarray(part["x"].flatten()).reshape(part.num_rows, -1)
-        met = [np.asarray(part["batch"]), x, np.asarray(part["y"])]
+        met = [np.asarray(part["batch"]), x.astype(np.float32), np.asarray(part["y"])]
         if rest:
             met = [np.concatenate(pair) for pair in zip(rest, met)]
         cuts = [0, *(np.flatnonzero(np.diff(met[0])) + 1)]
@@ -221,19 +235,19 @@ def update_job(rows: DataFrame, model: Model, step: int, epoch: int, seed: int =
     """One update from all ``rows``; returns the new state, the sum of the batches' mean squared
     errors in label units, and the number of batches."""
     layout, mu, sd = model.layout, model.label_mean, model.label_std
-    shared = rows.sparkSession.sparkContext.broadcast(model.state)
+    shared = rows.sparkSession.sparkContext.broadcast(model.weights)
 
     def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p, stored, _, _ = layout.unpack(shared.value)
         total, count, errors, met = np.zeros(layout.n_params + layout.n_bn), 0, 0.0, 0
         for number, x, y in _by_batch(batches):
             bn = {name: values.copy() for name, values in stored.items()}
-            loss, g = train_step(p, bn, x, (y - mu) / sd, np.random.default_rng([seed, epoch, number]))
+            loss, g = train_step(p, bn, x, ((y - mu) / sd).astype(np.float32), np.random.default_rng([seed, epoch, number]))
             parts = [*(g[name].ravel() for name, _ in layout.shapes), bn["mean"], bn["var"]]
             total += len(y) * np.concatenate(parts)
             count, errors, met = count + len(y), errors + loss * sd * sd, met + 1
         if met:
-            chunks = [total[i:i + CHUNK].tolist() for i in range(0, total.size, CHUNK)]
+            chunks = [total[i:i + CHUNK] for i in range(0, total.size, CHUNK)]
             columns = [[*range(len(chunks))], chunks, *([value] * len(chunks) for value in (count, errors, met))]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["chunk", "sums", "n", "errors", "batches"])
 
@@ -265,7 +279,7 @@ def evaluate_job(rows: DataFrame, model: Model) -> dict:
     """Evaluation-mode loss (unweighted mean of per-batch MSEs, in label units), MAE,
     RMSE and R-squared over ``rows`` of :func:`dealt_rows`."""
     layout, mu, sd = model.layout, model.label_mean, model.label_std
-    shared = rows.sparkSession.sparkContext.broadcast(model.state)
+    shared = rows.sparkSession.sparkContext.broadcast(model.weights)
 
     def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p, bn, _, _ = layout.unpack(shared.value)

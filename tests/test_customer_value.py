@@ -104,3 +104,10 @@ def test_network_learns_a_plain_rule(spark, rows):
     model, tested = customer_value.train_network(rows, ["a", "b"], fresh_path(spark, "test"), max_epochs=25)
     scored = neural.predict(tested, model, ["label"]).toPandas()
     assert np.corrcoef(scored["label"], scored["prediction"])[0, 1] > 0.95
+
+
+def test_training_stays_in_single_precision():
+    p, bn, _, _ = neural.Layout(2).unpack(neural.Layout(2).init().astype(np.float32))
+    x = np.random.default_rng(1).normal(size=(64, 2)).astype(np.float32)
+    _, gradients = neural.train_step(p, bn, x, x[:, 0], np.random.default_rng(2))
+    assert {g.dtype for g in gradients.values()} == {np.dtype(np.float32)}
