@@ -18,6 +18,7 @@ import json
 import time
 
 import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,10 @@ EPOCH_SCHEMA = "epoch int, chunk int, values array<double>, history string"
 
 
 def _save_epoch(spark: SparkSession, run_dir: str, history: list, state: np.ndarray) -> None:
-    chunks = [state[o:o + N.CHUNK].tolist() for o in range(0, len(state), N.CHUNK)]
-    rows = [(len(history), i, chunk, json.dumps(history)) for i, chunk in enumerate(chunks)]
-    spark.createDataFrame(rows, EPOCH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/epochs")
+    chunks = [state[o:o + N.CHUNK] for o in range(0, len(state), N.CHUNK)]
+    columns = [[len(history)] * len(chunks), [*range(len(chunks))], chunks, [json.dumps(history)] * len(chunks)]
+    table = pa.table([*map(pa.array, columns)], ["epoch", "chunk", "values", "history"])
+    spark.createDataFrame(table, EPOCH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/epochs")
 
 
 def _load_epoch(spark: SparkSession, run_dir: str, epoch: int) -> np.ndarray:
