@@ -167,6 +167,15 @@ class LanguageModel:
             scores[own] *= wins.min(axis=1)[winner, np.arange(own.size)]
         return found, np.clip(scores, 0, 1)
 
+    def fits(self, rows: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """Whether each row of n-gram shares is as usual in the language given for it."""
+        usual = dict(zip(sorted(x for members in self.families.values() for x in members), self.usual))
+        fit = np.empty(len(rows))
+        for language in set(languages):
+            own = languages == language
+            fit[own] = _fit_to(usual[language][None], rows[own])
+        return fit >= self.least_fit
+
 
 def _features(texts: pa.Array) -> np.ndarray:
     return np.array([ngram_shares(t.as_py()) for t in texts], np.float32).reshape(-1, BINS)
@@ -224,7 +233,9 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 def in_learned_language(text: Column, model: LanguageModel) -> Column:
     """Whether a text has letters and is in one of the languages that the model has learned.
 
-    For a model that has learned none, letters are enough.
+    The family and then the language are identified as in :func:`language_of`; the text's n-grams
+    must also fit that language, since every text gets the likeliest one. For a model that has
+    learned none, letters are enough.
     """
 
     @F.arrow_udf("boolean")
@@ -233,7 +244,8 @@ def in_learned_language(text: Column, model: LanguageModel) -> Column:
         for start in range(0, len(texts) if model.families else 0, 512):
             own = start + np.flatnonzero(known[start : start + 512])
             if own.size:
-                known[own] = _fit_to(model.usual, _features([texts[int(i)] for i in own])) >= model.least_fit
+                rows = _features([texts[int(i)] for i in own])
+                known[own] = model.fits(rows, model.predict(rows)[0])
         return pa.array(known)
 
     return judge(text)
