@@ -109,12 +109,6 @@ def forward(p: dict, bn: dict, x: np.ndarray) -> np.ndarray:
     return (a3 @ p["w4"] + p["b4"])[:, 0]
 
 
-def _kept_units(rng: np.random.Generator, shape: tuple[int, int]) -> np.ndarray:
-    """True for units that dropout keeps, drawn from 16 random bits each."""
-    draws = np.frombuffer(rng.bytes(2 * shape[0] * shape[1]), np.uint16)
-    return (draws >= round(DROPOUT * (1 << 16))).reshape(shape)
-
-
 def train_step(p: dict, bn: dict, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[float, dict]:
     """One training-mode forward and backward pass in the precision of its inputs; returns
     (batch MSE, gradients) and updates the running batch-norm statistics in place."""
@@ -127,7 +121,7 @@ def train_step(p: dict, bn: dict, x: np.ndarray, y: np.ndarray, rng: np.random.G
     xhat *= inv
     h = p["gamma"] * xhat + p["beta"]
     a2 = np.maximum(h @ p["w2"] + p["b2"], 0.0)
-    mask = _kept_units(rng, a2.shape) * a2.dtype.type(1.0 / (1.0 - DROPOUT))
+    mask = (rng.random(a2.shape) >= DROPOUT) * a2.dtype.type(1.0 / (1.0 - DROPOUT))
     d2 = a2 * mask
     a3 = np.maximum(d2 @ p["w3"] + p["b3"], 0.0)
     out = (a3 @ p["w4"] + p["b4"])[:, 0]
