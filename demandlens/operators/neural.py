@@ -3,13 +3,15 @@
 Network: dense 256, ReLU, batch norm, dense 256, ReLU, dropout 0.3, dense 64, ReLU,
 dense 1; mean squared error; Adam (rate 0.001); batches of 64.
 
-MLlib has no such regressor. Guests are dealt to batches of about 64 by a hash of their id, and
-the batches of an epoch to ``UPDATES`` updates. An update is one Spark job: tasks stream over
-their rows, one batch at a time, and add up its gradients and batch-norm statistics; the sums of
-all tasks are reduced on the cluster over fixed-size chunks, and one Adam step follows. There is
-one network, a task holds one Arrow batch whatever the table's size, and the result does not
-depend on how rows lie in partitions. An epoch of a table with at most ``UPDATES`` batches is plain
-mini-batch training; a larger table makes the updates larger, not more.
+MLlib has no such regressor. Guests are dealt to batches of about 64 by a hash of their id, and the
+batches of an epoch to updates. An update is one Spark job: tasks stream over their rows, one batch
+at a time, and add up its gradients and batch-norm statistics; the sums of all tasks are reduced on
+the cluster over fixed-size chunks, and one Adam step follows. There is one network, a task holds
+one Arrow batch whatever the table's size, and the result does not depend on how rows lie in
+partitions. An epoch of a table with at most ``UPDATES`` batches is plain mini-batch training. A
+larger table first makes the updates larger; from ``FULL_UPDATE`` batches an update on it makes more
+of them, up to ``MOST_UPDATES``. The network then learns more from each pass over the table, and
+early stopping ends the training after fewer passes.
 
 Evaluation streams in the same way in evaluation mode (stored batch-norm statistics, no dropout).
 Tasks compute in single precision and add up in double precision; so does Adam.
@@ -42,6 +44,9 @@ ADAM = (0.9, 0.999, 1e-8)
 CHUNK = 8192
 #: Rows of a batch, and updates of an epoch.
 BATCH, UPDATES = 64, 4
+#: Batches that keep a cluster busy for longer than it takes to start an update, and most updates of
+#: an epoch.
+FULL_UPDATE, MOST_UPDATES = 2048, 32
 #: Fewest and most batches of a partition: fewer would cost more than they save, and more would not
 #: fit a task's share of the cache.
 PARTITION_BATCHES = (32, 4096)
@@ -188,13 +193,18 @@ class Model:
         return self.state[:self.layout.n_params + self.layout.n_bn].astype(np.float32)
 
 
+def updates_of(batches: int) -> int:
+    """Updates of an epoch over so many batches."""
+    return min(batches, max(UPDATES, min(batches // FULL_UPDATE, MOST_UPDATES)))
+
+
 def dealt_rows(rows: DataFrame, features: Sequence[str], key: str = "guest_id", label: str = "label") -> tuple[DataFrame, int]:
     """Rows in batches and turns, cached, with the number of turns (updates of an epoch).
 
     Columns: ``turn``, ``batch``, ``y`` and ``x`` (the features).
     """
     batches = max(1, round(rows.count() / BATCH))
-    turns = min(UPDATES, batches)
+    turns = updates_of(batches)
     batch = F.pmod(F.xxhash64(key, F.lit("batch")), F.lit(batches))
     dealt = rows.select(
         (batch % turns).cast("int").alias("turn"), batch.alias("batch"), F.col(key).alias("key"),
@@ -246,7 +256,8 @@ def update_job(rows: DataFrame, model: Model, step: int, epoch: int, seed: int =
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["chunk", "sums", "n", "errors", "batches"])
 
     out = rows.mapInArrow(gradients, "chunk long, sums array<double>, n long, errors double, batches long")
-    summed = out.groupBy("chunk").agg(
+    # One task per chunk: the session's number of shuffle partitions suits tables, not a few rows.
+    summed = out.repartition(-(-(layout.n_params + layout.n_bn) // CHUNK), "chunk").groupBy("chunk").agg(
         vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
         *[F.sum(c).alias(c) for c in ("n", "errors", "batches")],
     )

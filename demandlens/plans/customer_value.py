@@ -39,9 +39,13 @@ HISTORY_SCHEMA = (
 
 
 def prepared_rows(guests: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame, list[str]]:
-    """Labelled guests with complete features and their hash split."""
+    """Labelled guests with complete features and their hash split.
+
+    The features are written first: a filter on them in the same plan would have Spark derive each
+    one twice, in code too long for the JVM to compile.
+    """
     features, _, names = value_features(guests, as_of)
-    complete = features.dropna(subset=names)
+    complete = keep_table(features, "customer_value_rows").dropna(subset=names)
     return hash_split(complete, "guest_id"), names
 
 
@@ -96,7 +100,8 @@ def _saved_history(spark: SparkSession, run_dir: str) -> list:
 
 
 def _finished_runs(guests: DataFrame) -> str:
-    settings = f"{AS_OF}_{MAX_EPOCHS}_{PATIENCE}_{SEED}_{N.BATCH}_{N.UPDATES}".replace(" ", "_").replace(":", "")
+    updates = f"{N.UPDATES}_{N.FULL_UPDATE}_{N.MOST_UPDATES}"
+    settings = f"{AS_OF}_{MAX_EPOCHS}_{PATIENCE}_{SEED}_{N.BATCH}_{updates}".replace(" ", "_").replace(":", "")
     mark = content_mark(guests, guests.columns)
     return shared_path(guests.sparkSession, "models", "customer_value", settings, mark, "finished")
 
@@ -137,7 +142,7 @@ def train_value_model(
     a later call with the same folder continues from the last saved epoch.
     """
     rows, names = prepared_rows(guests)
-    return train_network(keep_table(rows, "customer_value_rows"), names, run_dir, max_epochs, patience, seed, stop_after)
+    return train_network(rows, names, run_dir, max_epochs, patience, seed, stop_after)
 
 
 def train_network(

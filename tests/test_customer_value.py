@@ -111,3 +111,15 @@ def test_training_stays_in_single_precision():
     x = np.random.default_rng(1).normal(size=(64, 2)).astype(np.float32)
     _, gradients = neural.train_step(p, bn, x, x[:, 0], np.random.default_rng(2))
     assert {g.dtype for g in gradients.values()} == {np.dtype(np.float32)}
+
+
+def test_large_tables_get_more_updates_from_an_epoch():
+    assert [neural.updates_of(batches) for batches in (1, 3, 11, 8000)] == [1, 3, 4, 4]
+    assert neural.updates_of(24_000) == 11
+    assert neural.updates_of(140_000) == neural.updates_of(10_000_000) == 32
+
+
+def test_guests_are_filtered_on_written_features(spark, root):
+    rows, names = customer_value.prepared_rows(spark.read.parquet(f"{root}/guests.parquet"))
+    assert rows.count() == rows.dropna(subset=names).count() > 0
+    assert all("customer_value_rows" in path for path in rows.inputFiles())
