@@ -7,6 +7,8 @@ same features as of today.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +56,8 @@ def run_guest_future_spend(spark: SparkSession, root: str, as_of: str = "2025-01
     run_dir = fresh_path(spark, "models", "future_spend")
     train_network(rows.where("actual_spend is not null").withColumnRenamed("actual_spend", "label"), FEATURES, run_dir)
     model, scaling = load_model(spark, run_dir)
-    kept = ["guest_id", "features_at"]
     wanted = rows.where("actual_spend is null or split = 'test'")
-    scored = neural.predict(standardize(wanted, scaling, FEATURES, suffix=""), model, kept, name="predicted_spend")
-    found = wanted.select(*kept, *FEATURES, "actual_spend").join(scored, kept)
-    return keep_table(found, "future_spend")
+    on_scaled = replace(model, features=[f"{name}_z" for name in FEATURES])
+    kept = ["guest_id", "features_at", *FEATURES, "actual_spend"]
+    scored = neural.predict(standardize(wanted, scaling, FEATURES), on_scaled, kept, name="predicted_spend")
+    return keep_table(scored, "future_spend")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlens.operators import neural
-from demandlens.plans import customer_value
+from demandlens.plans import customer_value, future_spend
 from demandlens.sources.storage import fresh_path
 
 
@@ -123,3 +123,16 @@ def test_guests_are_filtered_on_written_features(spark, root):
     rows, names = customer_value.prepared_rows(spark.read.parquet(f"{root}/guests.parquet"))
     assert rows.count() == rows.dropna(subset=names).count() > 0
     assert all("customer_value_rows" in path for path in rows.inputFiles())
+
+
+def test_future_spend_keeps_features_and_unknown_spending(spark, root):
+    found = future_spend.run_guest_future_spend(spark, root)
+    assert found.columns == ["guest_id", "features_at", *future_spend.FEATURES, "actual_spend", "predicted_spend"]
+    rows = found.toPandas()
+    assert not rows.duplicated(["guest_id", "features_at"]).any()
+    assert rows["predicted_spend"].notna().all()
+    assert (rows["total_spend"] >= 0).all() and (rows["bill_count"] >= 1).all()
+    today = rows["features_at"] == "2025-01-01"
+    assert 0 < today.sum() < len(rows)
+    assert (rows["actual_spend"].isna() == today).all()
+    assert found.where("actual_spend is null").count() == today.sum()
