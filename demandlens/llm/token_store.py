@@ -33,6 +33,8 @@ LEAST_USES = 12
 RULES_PER_ROUND = 2_400
 #: Rules that must fit below 65,535 beside the ids for symbols to take 16 bits.
 LEAST_ROOM = 12_000
+#: Pairs are first counted by a hash of so many bits, which shows most rare ones.
+SLOT_BITS = 18
 
 BLOCK_SCHEMA = (
     "part int, block int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
@@ -40,12 +42,14 @@ BLOCK_SCHEMA = (
 )
 
 
-def _frequent_pairs(pairs: np.ndarray, absent: int, most: int) -> np.ndarray:
+def _frequent_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
     """Up to ``most`` values of ``pairs`` that occur ``LEAST_USES`` times, the rarest first."""
+    if not pairs.size:
+        return pairs
     ranked = np.sort(pairs)
     starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     uses, values = np.diff(starts, append=ranked.size), ranked[starts]
-    often = np.flatnonzero((uses >= LEAST_USES) & (values != absent))
+    often = np.flatnonzero(uses >= LEAST_USES)
     return values[often[np.argsort(uses[often], kind="stable")[max(0, often.size - most) :]]]
 
 
@@ -59,30 +63,39 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     base = int(ids.max(initial=0)) + 1
     narrow = base + LEAST_ROOM < 0xFFFF
     kind, bits = (np.uint32, 16) if narrow else (np.uint64, 32)
-    absent = np.iinfo(kind).max
     symbols, last = ids.astype(kind), np.zeros(ids.size, bool)
     last[ends[ends > 0] - 1] = True
+    hopeful = np.ones(ids.size, bool)  # where a pair begins that may be frequent; a rare one never becomes so
     rules: list[np.ndarray] = []
     known = 0
     while symbols.size > 1:
-        pairs = (symbols[:-1] << kind(bits)) | symbols[1:]
-        pairs[last[:-1]] = absent
-        chosen = _frequent_pairs(pairs, absent, min(RULES_PER_ROUND, (1 << bits) - 1 - base - known))
+        at = np.flatnonzero(hopeful[:-1] & ~last[:-1])  # no pair reaches across two documents
+        pairs = (symbols[at] << kind(bits)) | symbols[at + 1]
+        slots = ((pairs ^ (pairs >> kind(bits - 3))) * kind(2654435761)) >> kind(2 * bits - SLOT_BITS)
+        crowded = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS) >= LEAST_USES)[slots])
+        at, pairs, slots = at[crowded], pairs[crowded], slots[crowded] >> kind(SLOT_BITS - 16)
+        chosen = _frequent_pairs(pairs, min(RULES_PER_ROUND, (1 << bits) - 1 - base - known))
         if not chosen.size:
             break
-        slot = lambda x: ((x ^ (x >> kind(bits - 3))) * kind(2654435761)) >> kind(2 * bits - 16)
         table = np.zeros(1 << 16, np.intp)
-        table[slot(chosen)] = np.arange(chosen.size)  # of two in one slot the more frequent stays
-        rule = table[slot(pairs)]
-        at = np.flatnonzero(chosen[rule] == pairs)
+        chosen_slots = ((chosen ^ (chosen >> kind(bits - 3))) * kind(2654435761)) >> kind(2 * bits - 16)
+        table[chosen_slots] = np.arange(chosen.size)  # of two in one slot the more frequent stays
+        rule = table[slots]
+        fits = np.flatnonzero(chosen[rule] == pairs)
+        hopeful[:] = False
+        hopeful[at] = True
+        at, rule = at[fits], rule[fits]
         place = np.arange(at.size)
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, place, 0))
-        at = at[(place - run_start) % 2 == 0]  # of overlapping pairs every second one
-        symbols[at] = base + known + rule[at]
+        second = (place - run_start) % 2 == 0  # of overlapping pairs every second one
+        at = at[second]
+        symbols[at] = base + known + rule[second]
         last[at] |= last[at + 1]
+        hopeful[at] = hopeful[at - 1] = True
         kept = np.ones(symbols.size, bool)
         kept[at + 1] = False
-        symbols, last = symbols[kept], last[kept]
+        left = np.flatnonzero(kept)
+        symbols, last, hopeful = symbols[left], last[left], hopeful[left]
         rules.append(np.stack([chosen >> kind(bits), chosen & kind((1 << bits) - 1)], axis=1))
         known += chosen.size
     found = np.concatenate(rules) if rules else np.empty((0, 2), kind)
@@ -134,9 +147,9 @@ def write_tokens(documents: DataFrame, vocabulary: str, end_id: int, path: str)
         encoder, part = load_piece_encoder(vocabulary), TaskContext.get().partitionId()
         doc_ids, encoded, size, block = [], [], 0, 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
+            for start in range(0, batch.num_rows, 4096):
+                rows = batch.slice(start, 4096)
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode_column(rows["text"])):
                     doc_ids.append(doc_id)
                     encoded.append(ids + end)
                     size += len(ids) // 4 + 1
@@ -161,20 +174,23 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                stands = expansions(np.array(row["rules"], np.int64).reshape(-1, 2), row["base"]).__getitem__
+                stands = pa.array(expansions(np.array(row["rules"], np.int64).reshape(-1, 2), row["base"]), pa.large_binary())
                 symbols = np.frombuffer(row["symbols"], f"<u{row['width']}")
                 ends, starts = np.cumsum(row["doc_symbols"]), np.cumsum([0, *row["doc_tokens"]])
                 own = [k for k, x in enumerate(row["doc_ids"]) if wanted is None or x in wanted]
                 for first in range(0, len(own), 1024):
                     some = own[first : first + 1024]
-                    texts = [b"".join(map(stands, symbols[ends[k] - row["doc_symbols"][k] : ends[k]].tolist())) for k in some]
+                    parts = [symbols[ends[k] - row["doc_symbols"][k] : ends[k]] for k in some]
+                    ids = stands.take(pa.array(np.concatenate(parts)))
+                    bounds = np.frombuffer(ids.buffers()[1], np.int64)[np.cumsum([0, *map(len, parts)])]
+                    texts = pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(bounds), ids.buffers()[2]])
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([row["part"]] * len(some), pa.int32()),
                             pa.array([row["block"]] * len(some), pa.int32()),
                             pa.array([row["doc_ids"][k] for k in some], pa.int64()),
                             pa.array(starts[some], pa.int64()),
-                            pa.array(texts, pa.binary()),
+                            texts.cast(pa.binary()),
                         ],
                         ["part", "block", "doc_id", "at", "ids"],
                     )

@@ -10,13 +10,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from demandlens.llm import jobs, language, mixing, neighbours, quality_model, quality_rules, simhash, token_counts
 from demandlens.llm import token_store, url_filter, word_bpe
-from demandlens.llm.byte_bpe import load_piece_encoder
+from demandlens.llm.byte_bpe import PieceEncoder, load_piece_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, fingerprint string"
 ODD_TEXTS = [
@@ -164,6 +165,31 @@ def test_pieces_equal_the_library():
         load_piece_encoder(vocabulary("word_bpe_49k.json"))
 
 
+def test_columns_equal_the_library():
+    encoder, tokenizer = load_piece_encoder(vocabulary("byte_bpe_50k.json")), library_tokenizer("byte_bpe_50k.json")
+    parts = ["a", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "the", "'s", "'", "\u00e9", "e\u0301", "\u0141", "\u041a", "12", "\u00bd", ".", ",", "("]
+    parts += ["\u00a0", " \u00a0", "\u0085", "\x1c", "\u2003", "\u201d", "\u3000", "\u4e2d", "\U0001f600", "<|endoftext|>", "<|", "|>"]
+    draw = random.Random(9)
+    texts = ["", *("".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(5_000)), None]
+    for column in (pa.array(texts), pa.array(texts)[7:90], pa.array([None], pa.string()), pa.array([], pa.string())):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_column(column)]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in column.to_pylist()]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = PieceEncoder(vocabulary("byte_bpe_50k.json"))
+    encoder.encode_column(pa.array(["the river, a river. No river; one river\nand (river) river: river2"]))
+    assert [piece for piece in encoder.pieces if "river" in piece] == [" river", "river"]
+
+
+def test_stored_tokens_keep_runs_of_no_break_spaces(spark, tmp_path):
+    text = "a \u00a0 \u00a0 b"  # the library joins both no-break spaces and the spaces before them
+    ids = [*library_tokenizer("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids, 2]
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = token_store.token_digests(docs, vocabulary("byte_bpe_50k.json"), 2, str(tmp_path / "tokens")).first()
+    assert tuple(row) == (1, 0, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
 def test_word_tokens_equal_the_library(odd):
     tokenizer, path = library_tokenizer("word_bpe_49k.json"), vocabulary("word_bpe_49k.json")
     encoded = odd.select("text", word_bpe.encode_words(F.col("text"), path).alias("ids"))
